@@ -18,7 +18,7 @@ HEAVY_HITTER_ERROR = 3.5 / 8192
 
 
 def heavy_hitters(df: DataFrame, item: Column, min_share: float, k: int) -> DataFrame:
-    """Items whose share of non-NULL rows is at least ``min_share``.
+    """Non-NULL items whose share of non-NULL rows is at least ``min_share``.
 
     One aggregation computes N and a frequent-items sketch of ``item``.  Items
     are returned when their estimate reaches ``0.75 * min_share * N``: every
@@ -31,9 +31,10 @@ def heavy_hitters(df: DataFrame, item: Column, min_share: float, k: int) -> Data
         raise ValueError("k must be at least 1 / min_share")
     if HEAVY_HITTER_ERROR >= min_share / 4:
         raise ValueError("min_share too small for the sketch capacity")
-    summary = df.agg(
-        F.count(item).alias("n"),
-        F.call_function("approx_top_k", item, F.lit(k), F.lit(HEAVY_HITTER_CAPACITY)).alias("top"),
+    summary = df.select(item.alias("_item")).where(F.col("_item").isNotNull()).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.call_function("approx_top_k", F.col("_item"), F.lit(k),
+                        F.lit(HEAVY_HITTER_CAPACITY)).alias("top"),
     )
     return (summary.select("n", F.explode("top").alias("t"))
             .where(F.col("t.count") >= F.col("n") * (0.75 * min_share))
