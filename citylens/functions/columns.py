@@ -34,8 +34,7 @@ def half_up_ratio(num: Column | str, den: Column | str) -> Column:
     """
     n = _col(num).cast(_WIDE)
     d = _col(den).cast(_WIDE)
-    mag = _div(F.abs(n) * 2 + d, d * 2)
-    return F.when(n < 0, -mag).otherwise(mag)
+    return F.signum(n).cast(_WIDE) * _div(F.abs(n) * 2 + d, d * 2)
 
 
 def half_even_ratio(num: Column | str, den: Column | str) -> Column:

@@ -21,12 +21,14 @@ def with_share(grouped: DataFrame, count_col: str = "count", out_col: str = "pct
     """Add ``out_col`` = 100 * count / (sum of all counts), half-up to 2 places.
 
     ``grouped`` must hold one row per key *including* the NULL key, so that
-    the denominator counts every input row.  The total is a scalar subquery
-    over the same aggregate; Spark reuses the aggregate's shuffle for it, so
-    the input is scanned once and no single-partition window is needed.
+    the denominator counts every input row.  The total is a window sum over
+    those aggregated rows (one per distinct key, never the input rows), so
+    the input is scanned once; a later filter on the key cannot be pushed
+    beneath the window and split the aggregate in two.
     """
-    total = grouped.agg(F.sum(count_col)).scalar()
-    return grouped.withColumn(out_col, percent_half_up(F.col(count_col), total))
+    return (grouped.withColumn("_total", F.sum(count_col).over(Window.partitionBy()))
+            .withColumn(out_col, percent_half_up(F.col(count_col), F.col("_total")))
+            .drop("_total"))
 
 
 def axis_frame(spark: SparkSession, key: str, values: Sequence[tuple[str, str]],

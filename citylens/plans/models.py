@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +36,7 @@ def located_points(dob: DataFrame) -> DataFrame:
                       (lon * kx).alias("x_km"), (lat * KM_PER_DEGREE_LAT).alias("y_km"))
 
 
-def geo_kmeans(dob: DataFrame, k: int = 15, seed: int = 7, max_iter: int = 40) -> DataFrame:
+def geo_kmeans(dob: DataFrame, k: int = 15, seed: int = 7, max_iter: int = 20) -> DataFrame:
     """K-means hotspots of located construction violations.
 
     One row per cluster: its id, number of violations, centroid (degrees),
@@ -44,9 +44,10 @@ def geo_kmeans(dob: DataFrame, k: int = 15, seed: int = 7, max_iter: int = 40) -
     most common borough.  Clusters are ordered by size.
     """
     pts = VectorAssembler(inputCols=["x_km", "y_km"], outputCol="features").transform(
-        located_points(dob))
+        located_points(dob)).persist(StorageLevel.MEMORY_AND_DISK)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
                    predictionCol="cluster").fit(pts)
+    pts.unpersist()
     assigned = model.transform(pts)
     centers = F.array(*[F.array(F.lit(float(c[0])), F.lit(float(c[1])))
                         for c in model.clusterCenters()])
@@ -71,7 +72,7 @@ def assign_clusters(dob: DataFrame, k: int = 15, seed: int = 7) -> DataFrame:
     """Each located row with its cluster id and cluster centre in km (for checks)."""
     pts = VectorAssembler(inputCols=["x_km", "y_km"], outputCol="features").transform(
         located_points(dob))
-    model = KMeans(k=k, seed=seed, maxIter=40, predictionCol="cluster").fit(pts)
+    model = KMeans(k=k, seed=seed, maxIter=20, predictionCol="cluster").fit(pts)
     centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
     arr = F.array(*[F.array(F.lit(x), F.lit(y)) for x, y in centers])
     return model.transform(pts).select(
@@ -130,9 +131,50 @@ def split_train(parking: DataFrame) -> tuple[PipelineModel, DataFrame]:
     return high_value_pipeline().fit(feats.where(~held_out(feats))), feats.where(held_out(feats))
 
 
+def linear_margin(model: PipelineModel) -> F.Column:
+    """The fitted model's margin as a built-in expression over the feature columns.
+
+    The pipeline is indexers, one one-hot encoder, an assembler of
+    [fine, fine_missing, one-hot blocks...] and a logistic regression, so the
+    margin is the intercept plus one coefficient per numeric input and one
+    per category.  Each indexer keeps unseen values as one extra index after
+    its labels; with the encoder also keeping invalid values and dropping its
+    last level, every index (the unseen one included) has its own slot.
+    Scoring this way stays inside generated code and needs no Python or
+    model object on the executors; the literal maps hold one entry per
+    category the model was trained on.
+    """
+    stages = model.stages
+    indexers = stages[:len(CATEGORICAL)]
+    encoder = stages[len(CATEGORICAL)]
+    lr = stages[-1]
+    w = lr.coefficients.toArray()
+    margin = F.lit(float(lr.intercept)) + F.col("fine") * float(w[0]) + \
+        F.col("fine_missing") * float(w[1])
+    offset = 2
+    for column, indexer, size in zip(CATEGORICAL, indexers, encoder.categorySizes):
+        labels = indexer.labelsArray[0]
+        block = [float(w[offset + i]) for i in range(size)]
+        coef = F.create_map(*[x for i, lab in enumerate(labels)
+                              for x in (F.lit(lab), F.lit(block[i]))])
+        unseen = block[len(labels)] if len(labels) < size else 0.0
+        margin = margin + F.coalesce(F.try_element_at(coef, F.col(column)), F.lit(unseen))
+        offset += size
+    if offset != len(w):
+        raise ValueError("unexpected feature layout")
+    return margin
+
+
+def score(model: PipelineModel, feats: DataFrame) -> DataFrame:
+    """Add ``probability`` (of a high-value ticket) and ``prediction`` (0/1)."""
+    p = 1.0 / (1.0 + F.exp(-linear_margin(model)))
+    return feats.withColumn("probability", p).withColumn(
+        "prediction", (F.col("probability") > 0.5).cast("double"))
+
+
 def holdout_accuracy(model: PipelineModel, test: DataFrame) -> DataFrame:
     """One row: held-out rows and the share predicted correctly."""
-    scored = model.transform(test)
+    scored = score(model, test)
     return scored.agg(F.count(F.lit(1)).alias("rows"),
                       F.avg((F.col("prediction") == F.col("label")).cast("double"))
                       .alias("accuracy"))
@@ -141,11 +183,9 @@ def holdout_accuracy(model: PipelineModel, test: DataFrame) -> DataFrame:
 def score_missing(model: PipelineModel, parking: DataFrame) -> DataFrame:
     """Tickets whose flag is missing, with the predicted flag and its probability."""
     unlabeled = ticket_features(parking).where(F.col("is_high_value").isNull())
-    scored = model.transform(unlabeled)
-    return scored.select(
-        "summons_number",
-        (F.col("prediction") == 1.0).alias("predicted_high_value"),
-        vector_to_array("probability")[1].alias("probability"))
+    return score(model, unlabeled).select(
+        "summons_number", (F.col("prediction") == 1.0).alias("predicted_high_value"),
+        "probability")
 
 
 def high_value_classifier(parking: DataFrame) -> DataFrame:

@@ -36,3 +36,13 @@ def test_every_unlabelled_ticket_is_scored(spark, sf001):
     scored = models.high_value_classifier(parking)
     assert scored.count() == parking.where(F.col("is_high_value").isNull()).count()
     assert scored.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+
+
+def test_expression_scoring_equals_the_fitted_model(spark, sf0001):
+    parking = Tables(spark, sf0001).parking()
+    model, test = models.split_train(parking)
+    ours = {r["summons_number"]: r["probability"]
+            for r in models.score(model, test).select("summons_number", "probability").collect()}
+    theirs = model.transform(test).select("summons_number", "probability").collect()
+    for r in theirs:
+        assert abs(ours[r["summons_number"]] - float(r["probability"][1])) < 1e-9
