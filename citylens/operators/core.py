@@ -31,6 +31,21 @@ def with_share(grouped: DataFrame, count_col: str = "count", out_col: str = "pct
             .drop("_total"))
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
+    """A small DataFrame of literal rows, built as a JVM expression.
+
+    Used for fixed axes and job summaries; unlike creating a DataFrame from
+    Python objects it needs no Python worker processes.
+    """
+    def cell(v, f):
+        return F.lit(v).cast(f.dataType).alias(f.name)
+
+    if not rows:
+        return spark.range(0).select(*[cell(None, f) for f in schema.fields])
+    structs = [F.struct(*[cell(v, f) for v, f in zip(r, schema.fields)]) for r in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def axis_frame(spark: SparkSession, key: str, values: Sequence[tuple[str, str]],
                label_col: str) -> DataFrame:
     """A fixed axis: one row per (stored key, shown label) with its ordinal."""
@@ -39,8 +54,7 @@ def axis_frame(spark: SparkSession, key: str, values: Sequence[tuple[str, str]],
         StructField(key, StringType(), True),
         StructField(label_col, StringType(), True),
     ])
-    return spark.createDataFrame(
-        [(i, v, lbl) for i, (v, lbl) in enumerate(values)], schema)
+    return literal_rows(spark, [(i, v, lbl) for i, (v, lbl) in enumerate(values)], schema)
 
 
 def dense_rows(counts: DataFrame, key: str, axis: Sequence[tuple[str, str]], label_col: str,

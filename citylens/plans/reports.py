@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from citylens.filters import Filters
+from citylens.operators.core import literal_rows
 from citylens.plans import combined, dob, housing, overview, parking
 from citylens.sources.sinks import scratch_folder, write_json
 from citylens.sources.tables import Tables
@@ -85,7 +86,7 @@ def write_report(spark: SparkSession, source: str, out: str, report: str,
     panels = REPORTS[report](Tables(spark, source), Filters.of(filters))
     counts = write_panels([(name, df, f"{out.rstrip('/')}/{report}/{name}")
                            for name, df in panels.items()])
-    return spark.createDataFrame(counts, REPORT_SCHEMA)
+    return literal_rows(spark, counts, REPORT_SCHEMA)
 
 
 def _manifest(spark: SparkSession, out: str) -> DataFrame:
@@ -97,7 +98,7 @@ def _manifest(spark: SparkSession, out: str) -> DataFrame:
     before any panel is finished.
     """
     path = f"{out}/_manifest"
-    marker = spark.createDataFrame([], StructType(MANIFEST_SCHEMA.fields[0:1]))
+    marker = literal_rows(spark, [], StructType(MANIFEST_SCHEMA.fields[0:1]))
     marker.write.mode("overwrite").json(f"{path}/_created")
     return spark.read.schema(MANIFEST_SCHEMA).json(path).select("report", "panel", "rows")
 
@@ -121,7 +122,7 @@ def refresh_dashboard(spark: SparkSession, source: str, out: str, filters=None)
 
     def write_and_record(key, df, path):
         rows = write_json(df, path)
-        entry = spark.createDataFrame([(rows,)], StructType(MANIFEST_SCHEMA.fields[0:1]))
+        entry = literal_rows(spark, [(rows,)], StructType(MANIFEST_SCHEMA.fields[0:1]))
         entry.coalesce(1).write.mode("overwrite").json(
             f"{out}/_manifest/report={key[0]}/panel={key[1]}")
         return rows
