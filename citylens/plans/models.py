@@ -104,14 +104,16 @@ def held_out(df: DataFrame, share: float = 0.2) -> F.Column:
 
 
 def high_value_pipeline() -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep")
-           for c in CATEGORICAL]
+    """One indexer for all categorical columns (label counts in one pass),
+    one-hot encoding, assembly and logistic regression."""
+    idx = StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_i" for c in CATEGORICAL],
+                        handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL],
                         outputCols=[f"{c}_v" for c in CATEGORICAL], handleInvalid="keep")
     vec = VectorAssembler(inputCols=["fine", "fine_missing"] + [f"{c}_v" for c in CATEGORICAL],
                           outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=1e-4)
-    return Pipeline(stages=[*idx, enc, vec, lr])
+    return Pipeline(stages=[idx, enc, vec, lr])
 
 
 def labelled(parking: DataFrame) -> DataFrame:
@@ -134,26 +136,22 @@ def split_train(parking: DataFrame) -> tuple[PipelineModel, DataFrame]:
 def linear_margin(model: PipelineModel) -> F.Column:
     """The fitted model's margin as a built-in expression over the feature columns.
 
-    The pipeline is indexers, one one-hot encoder, an assembler of
+    The pipeline is one indexer, one one-hot encoder, an assembler of
     [fine, fine_missing, one-hot blocks...] and a logistic regression, so the
     margin is the intercept plus one coefficient per numeric input and one
-    per category.  Each indexer keeps unseen values as one extra index after
+    per category.  The indexer keeps unseen values as one extra index after
     its labels; with the encoder also keeping invalid values and dropping its
     last level, every index (the unseen one included) has its own slot.
     Scoring this way stays inside generated code and needs no Python or
     model object on the executors; the literal maps hold one entry per
     category the model was trained on.
     """
-    stages = model.stages
-    indexers = stages[:len(CATEGORICAL)]
-    encoder = stages[len(CATEGORICAL)]
-    lr = stages[-1]
+    indexer, encoder, _, lr = model.stages
     w = lr.coefficients.toArray()
     margin = F.lit(float(lr.intercept)) + F.col("fine") * float(w[0]) + \
         F.col("fine_missing") * float(w[1])
     offset = 2
-    for column, indexer, size in zip(CATEGORICAL, indexers, encoder.categorySizes):
-        labels = indexer.labelsArray[0]
+    for column, labels, size in zip(CATEGORICAL, indexer.labelsArray, encoder.categorySizes):
         block = [float(w[offset + i]) for i in range(size)]
         coef = F.create_map(*[x for i, lab in enumerate(labels)
                               for x in (F.lit(lab), F.lit(block[i]))])

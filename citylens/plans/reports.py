@@ -71,6 +71,15 @@ def combined_panels(t: Tables, f: Filters) -> dict[str, DataFrame]:
     return combined.panels(t)
 
 
+# Panel names of each report, in the order they are written.
+REPORT_PANELS = {
+    "overview": tuple(overview.PANELS),
+    "parking": tuple(parking.PANELS),
+    "housing": tuple(housing.PANELS),
+    "dob": tuple(dob.PANELS),
+    "combined": combined.PANEL_NAMES,
+}
+
 REPORTS: dict[str, Callable[[Tables, Filters], dict[str, DataFrame]]] = {
     "overview": overview_panels,
     "parking": parking_panels,
@@ -117,6 +126,7 @@ def refresh_dashboard(spark: SparkSession, source: str, out: str, filters=None)
             for r in _manifest(spark, out).select("report", "panel").collect()}
     todo = [((report, panel), df, f"{out}/{report}/{panel}")
             for report, build in REPORTS.items()
+            if any((report, p) not in done for p in REPORT_PANELS[report])
             for panel, df in build(t, f).items()
             if (report, panel) not in done]
 
