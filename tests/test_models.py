@@ -1,6 +1,7 @@
 """Learned jobs: clusters are nearest-centre partitions; the ticket model
 generalises to held-out tickets."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from citylens.plans import models
@@ -43,6 +44,8 @@ def test_expression_scoring_equals_the_fitted_model(spark, sf0001):
     model, test = models.split_train(parking)
     ours = {r["summons_number"]: r["probability"]
             for r in models.score(model, test).select("summons_number", "probability").collect()}
-    theirs = model.transform(test).select("summons_number", "probability").collect()
-    for r in theirs:
-        assert abs(ours[r["summons_number"]] - float(r["probability"][1])) < 1e-9
+    features = PipelineModel(stages=model.stages[:-1]).transform(test)
+    lr = model.stages[-1]
+    for r in features.select("summons_number", "features").collect():
+        want = float(lr.predictProbability(r["features"])[1])
+        assert abs(ours[r["summons_number"]] - want) < 1e-9
