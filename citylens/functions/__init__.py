@@ -12,6 +12,7 @@ from citylens.functions.columns import (
     percent_half_up,
     title_case,
     to_cents,
+    utc_date,
 )
 
 __all__ = [
@@ -26,4 +27,5 @@ __all__ = [
     "percent_half_up",
     "title_case",
     "to_cents",
+    "utc_date",
 ]

@@ -105,3 +105,11 @@ def label(c: Column | str, mapping: Mapping[str, str]) -> Column:
         out = (F.when(col == code, F.lit(text)) if out is None
                else out.when(col == code, F.lit(text)))
     return col if out is None else out.otherwise(col)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    micros = F.unix_micros(_col(ts))
+    day = 86_400_000_000
+    floor_days = _div(micros, F.lit(day)) - F.when(micros % day < 0, 1).otherwise(0)
+    return F.date_from_unix_date(floor_days.cast("int"))

@@ -79,6 +79,18 @@ def geo_clusters(dob: DataFrame, k: int = 15) -> DataFrame:
                     exact_mean("_lon", "count").alias("lon")))
 
 
+def safety_status_by_borough(dob_safety: DataFrame) -> DataFrame:
+    """Construction safety violations per raw borough: ACTIVE, RESOLVED,
+    any other status (NULL included) and all rows; busiest borough first."""
+    st = F.col("violation_status")
+    return (dob_safety.groupBy("borough")
+            .agg(F.count_if(st == "ACTIVE").alias("active"),
+                 F.count_if(st == "RESOLVED").alias("resolved"),
+                 F.count_if(st.isNull() | ~st.isin("ACTIVE", "RESOLVED")).alias("other"),
+                 F.count(F.lit(1)).alias("total"))
+            .orderBy(F.desc("total"), F.asc_nulls_last("borough")))
+
+
 PANELS = {
     "borough": borough_share,
     "types": type_distribution,
@@ -118,6 +130,10 @@ def dob_geo_clusters(spark: SparkSession, source: str, filters=None) -> DataFram
     return geo_clusters(filtered(spark, source, filters))
 
 
+def dob_safety_status_by_borough(spark: SparkSession, source: str) -> DataFrame:
+    return safety_status_by_borough(Tables(spark, source).dob_safety())
+
+
 # Reference SQL (DuckDB dialect, unfiltered) stating what each panel returns.
 
 _TOTAL = "(SELECT COUNT(*) FROM dob_violations)"
@@ -182,3 +198,12 @@ FROM dob_violations WHERE latitude IS NOT NULL AND longitude IS NOT NULL
 GROUP BY borough, street
 ORDER BY "count" DESC, borough NULLS LAST, street NULLS LAST LIMIT 15
 """
+
+SAFETY_STATUS_BY_BOROUGH_SQL = """
+SELECT borough, COUNT(*) FILTER (WHERE violation_status = 'ACTIVE') AS active,
+       COUNT(*) FILTER (WHERE violation_status = 'RESOLVED') AS resolved,
+       COUNT(*) FILTER (WHERE violation_status IS NULL
+                        OR violation_status NOT IN ('ACTIVE', 'RESOLVED')) AS other,
+       COUNT(*) AS total
+FROM dob_safety_violations GROUP BY borough ORDER BY total DESC, borough NULLS LAST
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from citylens.domains import BOROUGHS, CATEGORIES, CLASS_LABELS, CLASSES
 from citylens.filters import Filters
-from citylens.functions.columns import label, percent_half_even, title_case
+from citylens.functions.columns import label, percent_half_even, title_case, utc_date
 from citylens.operators.core import dense_rows, with_share
 from citylens.sources.tables import Tables
 
@@ -104,6 +104,22 @@ def borough_category(housing: DataFrame) -> DataFrame:
     return dense_rows(counts, "boro", BOROUGH_AXIS, "borough", [n for _, n in CATEGORIES])
 
 
+def monthly_class_trend(housing: DataFrame) -> DataFrame:
+    """Violations per inspection month (UTC), split by severity class.
+
+    Columns A, B, C and I count exact classes, ``other`` every other value
+    (NULL included) and ``total`` all rows of the month; rows without an
+    inspection date are left out.  Ordered by month.
+    """
+    cls = F.col("class")
+    return (housing.where(F.col("inspectiondate").isNotNull())
+            .groupBy(F.trunc(utc_date("inspectiondate"), "month").alias("month"))
+            .agg(*[F.count_if(cls == c).alias(c) for c in CLASSES],
+                 F.count_if(~cls.isin(list(CLASSES)) | cls.isNull()).alias("other"),
+                 F.count(F.lit(1)).alias("total"))
+            .orderBy("month"))
+
+
 PANELS = {
     "class_dist": class_distribution,
     "borough": borough_share,
@@ -158,6 +174,10 @@ def housing_borough_category(spark: SparkSession, source: str, filters=None) ->
     return borough_category(filtered(spark, source, filters))
 
 
+def housing_monthly_class_trend(spark: SparkSession, source: str, filters=None) -> DataFrame:
+    return monthly_class_trend(filtered(spark, source, filters))
+
+
 # Reference SQL (DuckDB dialect, unfiltered) stating what each panel returns.
 
 _TOTAL = "(SELECT COUNT(*) FROM housing_violations)"
@@ -252,3 +272,13 @@ SELECT ax.borough,
 FROM {_BOROUGH_AXIS_SQL} LEFT JOIN housing_violations h ON h.boro = ax.boro
 GROUP BY ax.o, ax.borough ORDER BY ax.o
 """
+
+MONTHLY_CLASS_TREND_SQL = """
+SELECT CAST(date_trunc('month', CAST(timezone('UTC', inspectiondate) AS DATE)) AS DATE) AS month,
+       COUNT(*) FILTER (WHERE class = 'A') AS "A", COUNT(*) FILTER (WHERE class = 'B') AS "B",
+       COUNT(*) FILTER (WHERE class = 'C') AS "C", COUNT(*) FILTER (WHERE class = 'I') AS "I",
+       COUNT(*) FILTER (WHERE class IS NULL OR class NOT IN ('A', 'B', 'C', 'I')) AS other,
+       COUNT(*) AS total
+FROM housing_violations WHERE inspectiondate IS NOT NULL
+GROUP BY 1 ORDER BY month
+"""

@@ -34,6 +34,10 @@ ORACLES = [
     ("housing_class_c_zips", housing.housing_class_c_zips, housing.CLASS_C_ZIPS_SQL, True),
     ("housing_borough_category", housing.housing_borough_category,
      housing.BOROUGH_CATEGORY_SQL, True),
+    ("housing_monthly_class_trend", housing.housing_monthly_class_trend,
+     housing.MONTHLY_CLASS_TREND_SQL, True),
+    ("dob_safety_status_by_borough", dob.dob_safety_status_by_borough,
+     dob.SAFETY_STATUS_BY_BOROUGH_SQL, True),
     ("dob_borough_share", dob.dob_borough_share, dob.BOROUGH_SHARE_SQL, True),
     ("dob_type_distribution", dob.dob_type_distribution, dob.TYPE_DISTRIBUTION_SQL, True),
     ("dob_top_streets", dob.dob_top_streets, dob.TOP_STREETS_SQL, True),
