@@ -85,9 +85,11 @@ def histogram_stats(hist: DataFrame, group_cols: Sequence[str], value_col: str,
     ordered = Window.partitionBy(*g).orderBy(value_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*g)
+    cents = (F.col(value_col) * 100).cast("double")
     h = (hist
          .withColumn("_cum", F.sum(count_col).over(ordered))
-         .withColumn("_tot", F.sum(count_col).over(whole)))
+         .withColumn("_tot", F.sum(count_col).over(whole))
+         .withColumn("_mean_c", F.sum(cents * F.col(count_col)).over(whole) / F.col("_tot")))
     lo = F.call_function("div", F.col("_tot") + 1, F.lit(2))
     hi = F.call_function("div", F.col("_tot"), F.lit(2)) + 1
     prev = F.col("_cum") - F.col(count_col)
@@ -95,19 +97,16 @@ def histogram_stats(hist: DataFrame, group_cols: Sequence[str], value_col: str,
     def at(pos: Column) -> Column:
         return F.max(F.when((prev < pos) & (pos <= F.col("_cum")), F.col(value_col)))
 
-    cents = (F.col(value_col) * 100).cast(_WIDE)
-    n_wide = F.col(count_col).cast(_WIDE)
+    # Squared deviations from the group mean, weighted by count: a centred
+    # (two-pass) sum that cannot overflow or cancel at any row count.
     agg = h.groupBy(*g).agg(
         F.sum(count_col).alias("cnt"),
         F.sum(F.col(value_col) * F.col(count_col)).alias("_s1"),
-        F.sum(cents * n_wide).alias("_c1"),
-        F.sum(cents * cents * n_wide).alias("_c2"),
+        F.sum(F.col(count_col) * (cents - F.col("_mean_c")) ** 2).alias("_ss"),
         at(lo).alias("_lo"),
         at(hi).alias("_hi"),
     )
-    n = F.col("cnt").cast(_WIDE)
-    var_num = n * F.col("_c2") - F.col("_c1") * F.col("_c1")
-    std = F.sqrt(var_num.cast("double") / (n * (n - 1)).cast("double")) / 100
+    std = F.sqrt(F.col("_ss") / (F.col("cnt") - 1)) / 100
     return agg.select(
         *g,
         "cnt",

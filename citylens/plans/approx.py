@@ -17,7 +17,6 @@ from citylens.schema import ADDRESS_COLUMNS, DOB_TABLE, HOUSING_TABLE, PARKING_T
 from citylens.sources.tables import Tables
 
 FINE = "calculated_fine"
-_WIDE = "decimal(38,0)"
 QUANTILES = (0.10, 0.25, 0.50, 0.75, 0.90)
 
 
@@ -30,23 +29,18 @@ def state_fine_stats_approx(parking: DataFrame, k: int = 5) -> DataFrame:
     a slot and yields no row).
     """
     fine = F.col(FINE)
-    cents = (fine * 100).cast(_WIDE)
     per_state = parking.groupBy(F.col("registration_state").alias("state")).agg(
         F.count(F.lit(1)).alias("tickets"),
         F.count(fine).alias("n"),
         F.sum(fine).alias("_s"),
-        F.sum(cents).alias("_c1"),
-        F.sum(cents * cents).alias("_c2"),
+        F.stddev_samp(fine.cast("double")).alias("_std"),
         F.percentile_approx(fine.cast("double"), 0.5, 10000).alias("median"),
     )
     top = (per_state.orderBy(F.desc("tickets"), F.asc_nulls_last("state")).limit(k)
            .where(F.col("state").isNotNull() & (F.col("n") > 0)))
-    n = F.col("n").cast(_WIDE)
-    var = (n * F.col("_c2") - F.col("_c1") * F.col("_c1")).cast("double") / \
-        (n * (n - 1)).cast("double")
     return (top.orderBy("state")
             .select("state", mean_half_up("_s", "n").alias("mean"), "median",
-                    F.when(F.col("n") > 1, F.round(F.sqrt(var) / 100, 2)).alias("std")))
+                    F.when(F.col("n") > 1, F.round("_std", 2)).alias("std")))
 
 
 def fine_quantiles_approx(parking: DataFrame) -> DataFrame:
