@@ -28,10 +28,28 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str,
 
     ``nodes`` has one row per node in column ``node``; ``memberships`` has
     distinct (node, *hub) rows.  Returns (node, component).
+
+    Node ids are first replaced by 64-bit numbers in the same order (a range
+    sort followed by increasing ids), so every round aggregates numbers with
+    hash aggregation; the numbers are mapped back at the end.
     """
     hub = list(hub)
-    edges = _cut_lineage(memberships.select(node, *hub).distinct())
-    labels = _cut_lineage(nodes.select(node).distinct().withColumn("component", F.col(node)))
+    ids = _cut_lineage(nodes.select(node).distinct().orderBy(node)
+                       .withColumn("_id", F.monotonically_increasing_id()))
+    edges = _cut_lineage(memberships.select(node, *hub).distinct()
+                         .join(ids, node).select(F.col("_id").alias("_node"), *hub))
+    labels = propagate_min_labels(ids.select(F.col("_id").alias("_node")), edges, "_node",
+                                  hub, max_rounds)
+    named = ids.select(F.col("_id").alias("_node"), node)
+    comp_name = ids.select(F.col("_id").alias("component"), F.col(node).alias("_component"))
+    return (labels.join(named, "_node").join(comp_name, "component")
+            .select(node, F.col("_component").alias("component")))
+
+
+def propagate_min_labels(nodes: DataFrame, edges: DataFrame, node: str, hub: list[str],
+                         max_rounds: int) -> DataFrame:
+    """Minimum-label propagation over (node, *hub) edges; returns (node, component)."""
+    labels = _cut_lineage(nodes.withColumn("component", F.col(node)))
     for _ in range(max_rounds):
         hub_label = (edges.join(labels, node)
                      .groupBy(*hub).agg(F.min("component").alias("hub_component")))

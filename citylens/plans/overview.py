@@ -63,8 +63,15 @@ def totals(parking: DataFrame, housing: DataFrame, dob: DataFrame) -> DataFrame:
 
 
 def borough_volume(parking: DataFrame, housing: DataFrame, dob: DataFrame) -> DataFrame:
-    """Row counts per table for the five boroughs, zero-filled, in axis order."""
-    rows = tagged_rows(parking, housing, dob).where(F.col("key").isNotNull())
+    """Row counts per table for the five boroughs, zero-filled, in axis order.
+
+    Each table is first narrowed with an ``IN`` filter on its borough column,
+    which reaches the Parquet scan.
+    """
+    names = list(BOROUGHS)
+    rows = tagged_rows(parking.where(F.col("borough").isin(names)),
+                       housing.where(F.col("boro").isin([b.upper() for b in names])),
+                       dob.where(F.col("borough").isin(names)))
     counts = rows.groupBy("key").agg(*_count_cols()[:3])
     return dense_rows(counts, "key", [(b, b) for b in BOROUGHS], "borough",
                       ["parking", "housing", "dob"])
