@@ -49,6 +49,12 @@ def quantiles(values: Column, probabilities: Sequence[float], accuracy: int = 10
     return F.percentile_approx(values, list(probabilities), accuracy)
 
 
-def distinct_estimate(key: Column, rsd: float = 0.01) -> Column:
-    """HyperLogLog++ estimate of distinct ``key`` values (relative std error rsd)."""
-    return F.approx_count_distinct(key, rsd)
+def distinct_estimate(*keys: Column, lg_config_k: int = 14) -> Column:
+    """Estimated number of distinct ``keys`` tuples (HyperLogLog sketch).
+
+    The tuple is hashed to 64 bits (``xxhash64`` over the columns, not over a
+    concatenation, so ("1", "23") and ("12", "3") differ); with
+    ``lg_config_k`` 14 the relative standard error is about 0.8%.  The sketch
+    is mergeable, so per-task sketches of fixed size are combined.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*keys), lg_config_k))

@@ -57,8 +57,7 @@ def address_counts_approx(df: DataFrame, table: str) -> DataFrame:
     """Estimated distinct normalised addresses and exact addressed rows of a table."""
     hn, sn = ADDRESS_COLUMNS[table]
     addressed = df.where(F.col(hn).isNotNull() & F.col(sn).isNotNull())
-    key = F.struct(normalise(hn).alias("h"), normalise(sn).alias("s"))
-    return addressed.agg(distinct_estimate(key).alias("addresses"),
+    return addressed.agg(distinct_estimate(normalise(hn), normalise(sn)).alias("addresses"),
                          F.count(F.lit(1)).alias("rows")).select(
         F.lit(table).alias("table_name"), "addresses", "rows")
 
