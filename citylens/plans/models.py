@@ -14,7 +14,17 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
+from pyspark.sql.types import (
+    BooleanType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from citylens.operators.core import literal_rows
 from citylens.sources.tables import Tables
 
 KM_PER_DEGREE_LAT = 110.574
@@ -36,13 +46,34 @@ def located_points(dob: DataFrame) -> DataFrame:
                       (lon * kx).alias("x_km"), (lat * KM_PER_DEGREE_LAT).alias("y_km"))
 
 
+CLUSTER_SCHEMA = StructType([
+    StructField("cluster", IntegerType()), StructField("violations", LongType()),
+    StructField("lat", DoubleType()), StructField("lon", DoubleType()),
+    StructField("mean_km", DoubleType()), StructField("max_km", DoubleType()),
+    StructField("main_borough", StringType()),
+])
+
+SCORE_SCHEMA = StructType([
+    StructField("summons_number", LongType()), StructField("predicted_high_value", BooleanType()),
+    StructField("probability", DoubleType()),
+])
+
+
+def _is_empty(df: DataFrame) -> bool:
+    return df.limit(1).count() == 0
+
+
 def geo_kmeans(dob: DataFrame, k: int = 15, seed: int = 7, max_iter: int = 20) -> DataFrame:
     """K-means hotspots of located construction violations.
 
     One row per cluster: its id, number of violations, centroid (degrees),
     mean and maximum distance of members to the centroid in km, and the
-    most common borough.  Clusters are ordered by size.
+    most common borough.  Clusters are ordered by size.  With no located
+    rows there are no clusters.
     """
+    if _is_empty(dob.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+                           & (F.col("latitude") != 0.0) & (F.col("longitude") != 0.0))):
+        return literal_rows(dob.sparkSession, [], CLUSTER_SCHEMA)
     pts = VectorAssembler(inputCols=["x_km", "y_km"], outputCol="features").transform(
         located_points(dob)).persist(StorageLevel.MEMORY_AND_DISK)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
@@ -187,7 +218,13 @@ def score_missing(model: PipelineModel, parking: DataFrame) -> DataFrame:
 
 
 def high_value_classifier(parking: DataFrame) -> DataFrame:
-    """Train on all labelled tickets, then score every ticket with no flag."""
+    """Train on all labelled tickets, then score every ticket with no flag.
+
+    With no labelled ticket there is nothing to learn from and no row is
+    scored.
+    """
+    if _is_empty(parking.where(F.col("is_high_value").isNotNull())):
+        return literal_rows(parking.sparkSession, [], SCORE_SCHEMA)
     return score_missing(train_high_value(parking), parking)
 
 
