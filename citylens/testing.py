@@ -12,15 +12,20 @@ import math
 TABLES = ("parking_violations", "housing_violations", "dob_violations", "dob_safety_violations")
 
 
-def duckdb_rows(source: str, sql: str) -> list[tuple]:
-    """Run ``sql`` in DuckDB with the source tables registered as views."""
+def duckdb_rows(source: str, sql: str, where: dict[str, str] | None = None) -> list[tuple]:
+    """Run ``sql`` in DuckDB with the source tables registered as views.
+
+    ``where`` optionally narrows a table's view by a SQL condition.
+    """
     import duckdb
 
     con = duckdb.connect()
     try:
         for t in TABLES:
+            cond = (where or {}).get(t)
             con.execute(
-                f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source.rstrip('/')}/{t}.parquet')")
+                f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source.rstrip('/')}/{t}.parquet')"
+                + (f" WHERE {cond}" if cond else ""))
         return [tuple(r) for r in con.execute(sql).fetchall()]
     finally:
         con.close()
