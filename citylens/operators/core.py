@@ -71,6 +71,31 @@ def dense_rows(counts: DataFrame, key: str, axis: Sequence[tuple[str, str]], lab
     return joined.orderBy(ax["_ord"]).select(ax[label_col], *cols)
 
 
+def cumulative_counts(hist: DataFrame, group_cols: Sequence[str], value_col: str,
+                      count_col: str = "n") -> DataFrame:
+    """Add ``_cum``: the running count within each group, in value order.
+
+    A distributed prefix sum.  The histogram is range-partitioned by
+    (group, value), so a hot group is spread over many tasks; each task ranks
+    its own rows, and each (partition, group) then adds the counts of the
+    same group in all earlier partitions, taken from a table with one row
+    per partition and group.
+    """
+    g = list(group_cols)
+    ranged = (hist.repartitionByRange(*g, value_col)
+              .withColumn("_pid", F.spark_partition_id()))
+    local = Window.partitionBy("_pid", *g).orderBy(value_col).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = ranged.withColumn("_local", F.sum(count_col).over(local))
+    earlier = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_pid", *g).agg(F.sum(count_col).alias("_part"))
+               .withColumn("_offset", F.coalesce(F.sum("_part").over(earlier), F.lit(0)))
+               .select("_pid", *g, "_offset"))
+    return (ranked.join(offsets, ["_pid", *g])
+            .withColumn("_cum", F.col("_offset") + F.col("_local"))
+            .drop("_pid", "_local", "_offset"))
+
+
 def histogram_stats(hist: DataFrame, group_cols: Sequence[str], value_col: str,
                     count_col: str = "n") -> DataFrame:
     """Exact statistics of a decimal measure from its per-group histogram.
@@ -78,20 +103,19 @@ def histogram_stats(hist: DataFrame, group_cols: Sequence[str], value_col: str,
     ``hist`` holds (group..., value, n) with non-NULL 2-place decimal values.
     Returns per group: ``cnt``, ``mean`` (half-up, 2 places), ``median``
     (exact continuous median, unrounded) and ``std`` (sample standard
-    deviation half-up to 2 places, NULL for one value).  Each window
-    partition holds one group's distinct values, never its rows.
+    deviation half-up to 2 places, NULL for one value).  Group totals come
+    from an aggregation and running counts from a distributed prefix sum,
+    so no task ever holds a whole group.
     """
     g = [F.col(c) for c in group_cols]
-    ordered = Window.partitionBy(*g).orderBy(value_col).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*g)
     cents = (F.col(value_col) * 100).cast("double")
-    h = (hist
-         .withColumn("_cum", F.sum(count_col).over(ordered))
-         .withColumn("_tot", F.sum(count_col).over(whole))
-         .withColumn("_mean_c", F.sum(cents * F.col(count_col)).over(whole) / F.col("_tot")))
-    lo = F.call_function("div", F.col("_tot") + 1, F.lit(2))
-    hi = F.call_function("div", F.col("_tot"), F.lit(2)) + 1
+    totals = hist.groupBy(*g).agg(
+        F.sum(count_col).alias("cnt"),
+        F.sum(F.col(value_col) * F.col(count_col)).alias("_s1"),
+        (F.sum(cents * F.col(count_col)) / F.sum(count_col)).alias("_mean_c"))
+    h = cumulative_counts(hist, group_cols, value_col, count_col).join(totals, list(group_cols))
+    lo = F.call_function("div", F.col("cnt") + 1, F.lit(2))
+    hi = F.call_function("div", F.col("cnt"), F.lit(2)) + 1
     prev = F.col("_cum") - F.col(count_col)
 
     def at(pos: Column) -> Column:
@@ -100,8 +124,8 @@ def histogram_stats(hist: DataFrame, group_cols: Sequence[str], value_col: str,
     # Squared deviations from the group mean, weighted by count: a centred
     # (two-pass) sum that cannot overflow or cancel at any row count.
     agg = h.groupBy(*g).agg(
-        F.sum(count_col).alias("cnt"),
-        F.sum(F.col(value_col) * F.col(count_col)).alias("_s1"),
+        F.first("cnt").alias("cnt"),
+        F.first("_s1").alias("_s1"),
         F.sum(F.col(count_col) * (cents - F.col("_mean_c")) ** 2).alias("_ss"),
         at(lo).alias("_lo"),
         at(hi).alias("_hi"),

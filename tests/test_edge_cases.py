@@ -179,3 +179,27 @@ def test_address_profile_worst_class_and_unknown_revenue(spark):
     d = dob_rows(spark, [{"house_number": "5", "street": "ELM"}])
     got = rows(combined.address_profile(p, h, d))
     assert got == [("5", "ELM", "bronx", None, 2, 1, "I")]
+
+
+def test_running_counts_span_partitions(spark):
+    from citylens.operators.core import cumulative_counts
+
+    # One hot group spread over many range partitions, and a small one.
+    rows = [("hot", v, 1 + v % 3) for v in range(200)] + [("cold", v, 2) for v in range(5)]
+    hist = spark.createDataFrame(rows, "g string, v long, n long")
+    got = {(r["g"], r["v"]): r["_cum"]
+           for r in cumulative_counts(hist.repartition(7), ["g"], "v").collect()}
+    want, running = {}, {}
+    for g, v, n in sorted(rows):
+        running[g] = running.get(g, 0) + n
+        want[(g, v)] = running[g]
+    assert got == want
+
+
+def test_median_of_a_hot_state_with_many_values(spark):
+    fines = [money(v) for v in range(1, 402)]
+    data = [{"registration_state": "NY", "calculated_fine": f} for f in fines]
+    data += [{"registration_state": "NJ", "calculated_fine": money(7)}] * 3
+    got = dict((r[0], (r[1], r[2])) for r in rows(parking.state_fine_stats(
+        parking_rows(spark, data))))
+    assert got["NY"] == (201.0, 201.0) and got["NJ"] == (7.0, 7.0)
