@@ -24,15 +24,16 @@ from citylens.plans import (
     slices,
 )
 from citylens.session import builder
-from citylens.sources.sinks import write_json
+from citylens.sources.sinks import write_panel
 
 JOB_MODULES = (parking, housing, dob, overview, combined, addresses, quality, slices, approx,
                models)
 
 
 def find_job(name: str):
+    """The job taking (spark, source) for a query name."""
     for module in JOB_MODULES:
-        for candidate in (name, f"job_{name}"):
+        for candidate in (f"job_{name}", name):
             job = getattr(module, candidate, None)
             if callable(job):
                 return job
@@ -47,15 +48,17 @@ def main(argv=None) -> None:
     ap.add_argument("--out", required=True)
     for key in ("borough", "period", "class", "status"):
         ap.add_argument(f"--{key}")
+    ap.add_argument("--format", default="json", choices=["json", "parquet"])
     args = ap.parse_args(argv)
     filters = {k: getattr(args, k) for k in ("borough", "period", "class", "status")}
     spark = builder().getOrCreate()
     if args.command == "report":
-        reports.write_report(spark, args.source, args.out, args.name, filters).show()
+        reports.write_report(spark, args.source, args.out, args.name, filters, args.format).show()
     elif args.command == "refresh":
         reports.refresh_dashboard(spark, args.source, args.out, filters).show(40)
     else:
-        rows = write_json(find_job(args.name)(spark, args.source), args.out, single_file=False)
+        rows = write_panel(find_job(args.name)(spark, args.source), args.out, args.format,
+                           single_file=False)
         print(f"{args.name}: {rows} rows written to {args.out}")
 
 

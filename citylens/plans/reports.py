@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -18,7 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from citylens.filters import Filters
 from citylens.operators.core import literal_rows
 from citylens.plans import combined, dob, housing, overview, parking
-from citylens.sources.sinks import scratch_folder, write_json
+from citylens.sources.sinks import scratch_folder, write_json, write_panel
 from citylens.sources.tables import Tables
 
 REPORT_SCHEMA = StructType([StructField("panel", StringType()), StructField("rows", LongType())])
@@ -33,8 +34,10 @@ PANEL_PARALLELISM = 8
 
 
 def write_panels(jobs: list[tuple[object, DataFrame, str]],
-                 parallelism: int = PANEL_PARALLELISM) -> list[tuple[object, int]]:
-    """Write each (key, panel, path) as JSON; return (key, rows) in input order.
+                 parallelism: int = PANEL_PARALLELISM,
+                 fmt: str = "json") -> list[tuple[object, int]]:
+    """Write each (key, panel, path) as JSON (or Parquet); return (key, rows)
+    in input order.
 
     Jobs run concurrently on the shared session.  If any panel fails, the
     error is raised once every submitted write has finished.
@@ -42,7 +45,8 @@ def write_panels(jobs: list[tuple[object, DataFrame, str]],
     if not jobs:
         return []
     with ThreadPoolExecutor(max_workers=min(parallelism, len(jobs))) as pool:
-        futures = [(key, pool.submit(write_json, df, path)) for key, df, path in jobs]
+        write = write_json if fmt == "json" else partial(write_panel, fmt=fmt)
+        futures = [(key, pool.submit(write, df, path)) for key, df, path in jobs]
         return [(key, f.result()) for key, f in futures]
 
 
@@ -90,11 +94,12 @@ REPORTS: dict[str, Callable[[Tables, Filters], dict[str, DataFrame]]] = {
 
 
 def write_report(spark: SparkSession, source: str, out: str, report: str,
-                 filters=None) -> DataFrame:
-    """Write every panel of ``report``; return (panel, rows) in panel order."""
+                 filters=None, fmt: str = "json") -> DataFrame:
+    """Write every panel of ``report`` (JSON or Parquet, one folder per
+    panel); return (panel, rows) in panel order."""
     panels = REPORTS[report](Tables(spark, source), Filters.of(filters))
     counts = write_panels([(name, df, f"{out.rstrip('/')}/{report}/{name}")
-                           for name, df in panels.items()])
+                           for name, df in panels.items()], fmt=fmt)
     return literal_rows(spark, counts, REPORT_SCHEMA)
 
 

@@ -26,8 +26,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/citylens/{purpose}/{uuid.uuid4().hex}"
 
 
-def write_json(df: DataFrame, path: str, single_file: bool = True) -> int:
-    """Write ``df`` as JSON lines, keeping NULL fields; return its row count.
+def write_panel(df: DataFrame, path: str, fmt: str = "json", single_file: bool = True) -> int:
+    """Write ``df`` as JSON lines (NULL fields kept) or Parquet; return its row count.
 
     Panels are small by construction (bounded by their keys or a top-k), so
     they are written as one ordered file.
@@ -36,9 +36,20 @@ def write_json(df: DataFrame, path: str, single_file: bool = True) -> int:
     counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if single_file:
         counted = counted.coalesce(1)
-    counted.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    writer = counted.write.mode("overwrite")
+    if fmt == "json":
+        writer.option("ignoreNullFields", "false").json(path)
+    elif fmt == "parquet":
+        writer.parquet(path)
+    else:
+        raise ValueError(f"unknown panel format: {fmt}")
     return int(obs.get["rows"])
 
 
+def write_json(df: DataFrame, path: str, single_file: bool = True) -> int:
+    """Write ``df`` as JSON lines, keeping NULL fields; return its row count."""
+    return write_panel(df, path, "json", single_file)
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
