@@ -143,7 +143,8 @@ def high_value_pipeline() -> Pipeline:
                         outputCols=[f"{c}_v" for c in CATEGORICAL], handleInvalid="keep")
     vec = VectorAssembler(inputCols=["fine", "fine_missing"] + [f"{c}_v" for c in CATEGORICAL],
                           outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=1e-4)
+    # Held-out accuracy is flat beyond about 10 iterations on these features.
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=15, regParam=1e-4)
     return Pipeline(stages=[idx, enc, vec, lr])
 
 
