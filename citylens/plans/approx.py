@@ -53,6 +53,17 @@ def fine_quantiles_approx(parking: DataFrame) -> DataFrame:
     return agg.select("borough", "fined", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
 
 
+def lag_quantiles_approx(dob: DataFrame) -> DataFrame:
+    """Approximate resolution-lag quantiles per raw violation type (NULL
+    included) over rows with a lag, with the exact number of such rows."""
+    q = quantiles(F.col("days_lag").cast("double"), QUANTILES)
+    agg = (dob.where(F.col("days_lag").isNotNull())
+           .groupBy(F.col("violation_type").alias("type"))
+           .agg(F.count(F.lit(1)).alias("lagged"), q.alias("_q")))
+    names = [f"q{int(round(p * 100))}" for p in QUANTILES]
+    return agg.select("type", "lagged", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
+
+
 def address_counts_approx(df: DataFrame, table: str) -> DataFrame:
     """Estimated distinct normalised addresses and exact addressed rows of a table."""
     hn, sn = ADDRESS_COLUMNS[table]
@@ -76,6 +87,10 @@ def parking_fine_quantiles_approx(spark: SparkSession, source: str) -> DataFrame
     return fine_quantiles_approx(Tables(spark, source).parking())
 
 
+def dob_lag_quantiles_approx(spark: SparkSession, source: str, filters=None) -> DataFrame:
+    return lag_quantiles_approx(Filters.of(filters).dob(Tables(spark, source).dob()))
+
+
 def distinct_address_count_approx(spark: SparkSession, source: str) -> DataFrame:
     t = Tables(spark, source)
     out = None

@@ -21,6 +21,8 @@ ORACLES = [
     ("parking_vehicle_year_trend", parking.parking_vehicle_year_trend,
      parking.VEHICLE_YEAR_TREND_SQL, True),
     ("parking_fine_rollup", parking.parking_fine_rollup, parking.FINE_ROLLUP_SQL, False),
+    ("parking_precinct_fine_profile", parking.parking_precinct_fine_profile,
+     parking.PRECINCT_FINE_PROFILE_SQL, True),
     ("housing_class_distribution", housing.housing_class_distribution,
      housing.CLASS_DISTRIBUTION_SQL, True),
     ("housing_borough_share", housing.housing_borough_share, housing.BOROUGH_SHARE_SQL, True),

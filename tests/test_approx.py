@@ -65,3 +65,16 @@ def test_heavy_hitters_bounds(spark, sf001):
             assert street not in got
     for street, est in got.items():
         assert abs(est - exact[street]) <= 0.005 * n
+
+
+def test_lag_quantiles_have_one_percent_rank_error(spark, sf001):
+    d = Tables(spark, sf001).dob().where(F.col("days_lag").isNotNull())
+    rows = approx.dob_lag_quantiles_approx(spark, sf001).collect()
+    assert sum(r["lagged"] for r in rows) == d.count()
+    for r in rows:
+        g = d.where(F.col("violation_type").eqNullSafe(r["type"]))
+        n = g.count()
+        for prob, col in zip(approx.QUANTILES, ("q10", "q25", "q50", "q75", "q90")):
+            below = g.where(F.col("days_lag") < r[col]).count()
+            above = g.where(F.col("days_lag") > r[col]).count()
+            assert below <= (prob + 0.01) * n and above <= (1 - prob + 0.01) * n
