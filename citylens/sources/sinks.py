@@ -7,6 +7,7 @@ panel.  Row counts are observed during the write itself (no second scan).
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,10 +15,18 @@ from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared working folder, named by ``spark.checkpoint.dir``."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The cluster's shared working folder, named by ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required.  Only a local-mode session without
+    it gets a new folder of its own (every task runs on this machine there).
+    """
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="citylens-"))
+        folder = sc.getCheckpointDir()
     return folder.rstrip("/")
 
 
