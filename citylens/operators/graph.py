@@ -16,13 +16,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citylens.sources.sinks import shared_folder
+from citylens.sources.sinks import materialise
 
 
 def _cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise to the reliable checkpoint folder (``spark.checkpoint.dir``)."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialise(df)
 
 
 def connected_components(nodes: DataFrame, memberships: DataFrame, node: str,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from citylens.domains import ALL, BOROUGHS
 from citylens.filters import Filters
 from citylens.operators.core import dense_rows
+from citylens.sources.sinks import materialise
 from citylens.sources.tables import Tables
 
 PARKING, HOUSING, DOB = 0, 1, 2
@@ -81,11 +82,12 @@ def totals_by_borough(parking: DataFrame, housing: DataFrame, dob: DataFrame) ->
     """Totals for the borough filter values All and the five boroughs at once.
 
     Housing matches a borough ignoring case, as the filter does.  Rows are
-    counted once per borough key, then the All row is the sum over every key
-    (NULL included), so the tables are scanned once for all six answers.
+    counted once per borough key (at most six rows, materialised), then the
+    All row is the sum over every key (NULL included), so the tables are
+    scanned once for all six answers.
     """
-    per_key = (tagged_rows(parking, housing, dob, housing_ignore_case=True)
-               .groupBy("key").agg(*_count_cols()))
+    per_key = materialise(tagged_rows(parking, housing, dob, housing_ignore_case=True)
+                          .groupBy("key").agg(*_count_cols()))
     value_cols = ["parking", "housing", "dob", "combined_geocoded"]
     all_row = per_key.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
                             for c in value_cols])

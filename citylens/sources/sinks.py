@@ -30,6 +30,17 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it back.
+
+    Used for small intermediate results that several branches of a plan
+    read, so the source tables are scanned once and a lost executor
+    recomputes nothing before this point.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared working folder for one run."""
     return f"{shared_folder(spark)}/citylens/{purpose}/{uuid.uuid4().hex}"
