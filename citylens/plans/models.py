@@ -7,6 +7,8 @@ transformations, so no rows pass through the driver.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -40,8 +42,9 @@ def located_points(dob: DataFrame) -> DataFrame:
     """
     lat, lon = F.col("latitude"), F.col("longitude")
     pts = dob.where(lat.isNotNull() & lon.isNotNull() & (lat != 0.0) & (lon != 0.0))
-    mean_lat = pts.agg(F.avg("latitude")).scalar()
-    kx = F.lit(KM_PER_DEGREE_LON_AT_EQUATOR) * F.cos(F.radians(mean_lat))
+    # One number, computed once, instead of a subquery inside every plan.
+    mean_lat = pts.agg(F.avg("latitude")).first()[0] or 0.0
+    kx = F.lit(KM_PER_DEGREE_LON_AT_EQUATOR * math.cos(math.radians(mean_lat)))
     return pts.select("isn_dob_bis_viol", "borough", "street", "latitude", "longitude",
                       (lon * kx).alias("x_km"), (lat * KM_PER_DEGREE_LAT).alias("y_km"))
 
@@ -63,52 +66,63 @@ def _is_empty(df: DataFrame) -> bool:
     return df.limit(1).count() == 0
 
 
+def nearest_center(centers: list[tuple[float, float]]) -> F.Column:
+    """Index of the closest centre to (x_km, y_km), first on ties (as k-means
+    assigns), as a built-in expression."""
+    d = F.array(*[(F.col("x_km") - cx) ** 2 + (F.col("y_km") - cy) ** 2 for cx, cy in centers])
+    return (F.array_position(d, F.array_min(d)) - 1).cast("int")
+
+
+def fit_centers(points: DataFrame, k: int, seed: int, max_iter: int) -> list[tuple[float, float]]:
+    """K-means centres (km) of the projected points; the k centres are the
+    model's only output brought to the driver."""
+    vectors = VectorAssembler(inputCols=["x_km", "y_km"], outputCol="features").transform(
+        points).select("features").persist(StorageLevel.MEMORY_AND_DISK)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(vectors)
+    vectors.unpersist()
+    return [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
+
+
 def geo_kmeans(dob: DataFrame, k: int = 15, seed: int = 7, max_iter: int = 20) -> DataFrame:
     """K-means hotspots of located construction violations.
 
     One row per cluster: its id, number of violations, centroid (degrees),
     mean and maximum distance of members to the centroid in km, and the
     most common borough.  Clusters are ordered by size.  With no located
-    rows there are no clusters.
+    rows there are no clusters.  After the fit, rows are assigned with a
+    built-in expression and summarised in one pass: first per (cluster,
+    borough), then per cluster.
     """
-    if _is_empty(dob.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-                           & (F.col("latitude") != 0.0) & (F.col("longitude") != 0.0))):
+    points = located_points(dob)
+    if _is_empty(points):
         return literal_rows(dob.sparkSession, [], CLUSTER_SCHEMA)
-    pts = VectorAssembler(inputCols=["x_km", "y_km"], outputCol="features").transform(
-        located_points(dob)).persist(StorageLevel.MEMORY_AND_DISK)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
-                   predictionCol="cluster").fit(pts)
-    pts.unpersist()
-    assigned = model.transform(pts)
-    centers = F.array(*[F.array(F.lit(float(c[0])), F.lit(float(c[1])))
-                        for c in model.clusterCenters()])
-    center = F.element_at(centers, F.col("cluster") + 1)
+    centers = fit_centers(points, k, seed, max_iter)
+    arr = F.array(*[F.array(F.lit(x), F.lit(y)) for x, y in centers])
+    assigned = points.withColumn("cluster", nearest_center(centers))
+    center = F.element_at(arr, F.col("cluster") + 1)
     dist = F.sqrt((F.col("x_km") - center[0]) ** 2 + (F.col("y_km") - center[1]) ** 2)
-    per_borough = (assigned.groupBy("cluster", "borough").count()
-                   .groupBy("cluster")
-                   .agg(F.max_by("borough", F.struct("count", F.col("borough")))
-                        .alias("main_borough")))
-    summary = (assigned.withColumn("dist_km", dist)
-               .groupBy("cluster")
-               .agg(F.count(F.lit(1)).alias("violations"),
-                    F.avg("latitude").alias("lat"), F.avg("longitude").alias("lon"),
-                    F.avg("dist_km").alias("mean_km"), F.max("dist_km").alias("max_km")))
-    return (summary.join(per_borough, "cluster")
-            .orderBy(F.desc("violations"), "cluster")
+    per_borough = (assigned.withColumn("dist_km", dist)
+                   .groupBy("cluster", "borough")
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum("latitude").alias("slat"),
+                        F.sum("longitude").alias("slon"), F.sum("dist_km").alias("sdist"),
+                        F.max("dist_km").alias("mdist")))
+    summary = per_borough.groupBy("cluster").agg(
+        F.sum("n").alias("violations"),
+        (F.sum("slat") / F.sum("n")).alias("lat"), (F.sum("slon") / F.sum("n")).alias("lon"),
+        (F.sum("sdist") / F.sum("n")).alias("mean_km"), F.max("mdist").alias("max_km"),
+        F.max_by("borough", F.struct("n", F.col("borough"))).alias("main_borough"))
+    return (summary.orderBy(F.desc("violations"), "cluster")
             .select(F.col("cluster").cast("int"), "violations", "lat", "lon", "mean_km",
                     "max_km", "main_borough"))
 
 
 def assign_clusters(dob: DataFrame, k: int = 15, seed: int = 7) -> DataFrame:
-    """Each located row with its cluster id and cluster centre in km (for checks)."""
-    pts = VectorAssembler(inputCols=["x_km", "y_km"], outputCol="features").transform(
-        located_points(dob))
-    model = KMeans(k=k, seed=seed, maxIter=20, predictionCol="cluster").fit(pts)
-    centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
+    """Each located row with its cluster id and the cluster centres in km."""
+    points = located_points(dob)
+    centers = fit_centers(points, k, seed, 20)
     arr = F.array(*[F.array(F.lit(x), F.lit(y)) for x, y in centers])
-    return model.transform(pts).select(
-        "isn_dob_bis_viol", "x_km", "y_km", "cluster",
-        arr.alias("centers"))
+    return points.select("isn_dob_bis_viol", "x_km", "y_km",
+                         nearest_center(centers).alias("cluster"), arr.alias("centers"))
 
 
 # High-value ticket model -------------------------------------------------------
