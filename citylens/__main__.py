@@ -51,7 +51,8 @@ def main(argv=None) -> None:
     ap.add_argument("--format", default="json", choices=["json", "parquet"])
     args = ap.parse_args(argv)
     filters = {k: getattr(args, k) for k in ("borough", "period", "class", "status")}
-    spark = builder().getOrCreate()
+    # Batch runs from the shell need no web UI.
+    spark = builder(**{"spark.ui.enabled": "false"}).getOrCreate()
     if args.command == "report":
         reports.write_report(spark, args.source, args.out, args.name, filters, args.format).show()
     elif args.command == "refresh":
