@@ -13,6 +13,7 @@ from citylens.functions.columns import (
     title_case,
     to_cents,
     utc_date,
+    utc_hour,
 )
 
 __all__ = [
@@ -28,4 +29,5 @@ __all__ = [
     "title_case",
     "to_cents",
     "utc_date",
+    "utc_hour",
 ]

@@ -113,3 +113,8 @@ def utc_date(ts: Column | str) -> Column:
     day = 86_400_000_000
     floor_days = _div(micros, F.lit(day)) - F.when(micros % day < 0, 1).otherwise(0)
     return F.date_from_unix_date(floor_days.cast("int"))
+
+
+def utc_hour(ts: Column | str) -> Column:
+    """UTC hour of day (0-23) of a timestamp, whatever the session time zone."""
+    return F.pmod(F.floor(F.unix_micros(_col(ts)) / 3_600_000_000), F.lit(24)).cast("int")

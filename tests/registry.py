@@ -23,6 +23,8 @@ ORACLES = [
     ("parking_fine_rollup", parking.parking_fine_rollup, parking.FINE_ROLLUP_SQL, False),
     ("parking_precinct_fine_profile", parking.parking_precinct_fine_profile,
      parking.PRECINCT_FINE_PROFILE_SQL, True),
+    ("parking_weekday_hour_profile", parking.parking_weekday_hour_profile,
+     parking.WEEKDAY_HOUR_PROFILE_SQL, True),
     ("housing_class_distribution", housing.housing_class_distribution,
      housing.CLASS_DISTRIBUTION_SQL, True),
     ("housing_borough_share", housing.housing_borough_share, housing.BOROUGH_SHARE_SQL, True),
