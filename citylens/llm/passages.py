@@ -12,7 +12,7 @@ is split over shards, equal parts of the documents by hash of the id:
 2. Automata.  Every shard compiles the confirmed phrases that occur in it into
    an Aho-Corasick automaton and streams its documents through it.  That finds
    each occurrence, and so each window that can recur.
-3. Windows.  These windows are compared across shards by 128-bit hash, with at
+3. Windows.  These windows are compared across shards by 96-bit hash, with at
    most one row for each window and shard however many copies there are.
 4. Removal.  Each shard's documents lose the words of windows first seen in an
    earlier document.
@@ -36,7 +36,7 @@ from citylens.llm.words import Words, to_long, word_chunks
 SHARD_DOCS = 2048
 
 _PHRASES = "phrase long, shard int, doc_id long, place int"
-_WINDOWS = "h1 long, h2 long, shard int, first_doc long, last_doc long"
+_WINDOWS = "h1 long, h2 int, shard int, first_doc long, last_doc long"
 _KEPT = "doc_id long, n_words long, n_removed long, kept_text string"
 
 
@@ -110,6 +110,12 @@ def _found_starts(automaton, text: str, n_words: int, window: int, phrase: int)
     return np.flatnonzero(np.cumsum(change)[:n_words - window + 1] > 0)
 
 
+def _window_hashes(words: Words, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """64 and 32 bits of each window's hash."""
+    return (to_long(words.run_hashes(starts, window, 0)),
+            (to_long(words.run_hashes(starts, window, 1)) >> 32).astype(np.int32))
+
+
 def _locate(window: int, phrase: int):
     def run(docs: pa.Table, phrases: pa.Table) -> pa.Table:
         out = []
@@ -126,10 +132,8 @@ def _locate(window: int, phrase: int):
                     int(begin[r + 1] - begin[r]), window, phrase)
                     for r in range(len(words.bounds) - 1) if begin[r + 1] - begin[r] >= window]
                 if starts and len(starts := np.concatenate(starts)):
-                    out.append(np.stack([to_long(words.run_hashes(starts, window, 0)),
-                                         to_long(words.run_hashes(starts, window, 1)),
-                                         ids[first + words.row[starts]]]))
-        h1, h2, doc = np.concatenate(out, axis=1) if out else np.zeros((3, 0), np.int64)
+                    out.append((*_window_hashes(words, starts, window), ids[first + words.row[starts]]))
+        h1, h2, doc = map(np.concatenate, zip(*out)) if out else (np.zeros(0, t) for t in "qiq")
         order = np.lexsort((doc, h2, h1))
         h1, h2, doc = h1[order], h2[order], doc[order]
         new = np.ones(len(h1), bool)
@@ -155,11 +159,10 @@ def _remove(window: int):
             gone = np.zeros(len(words.row) + 1, np.int32)
             starts = words.run_starts(window)
             if len(h1) and len(starts):
-                a = to_long(words.run_hashes(starts, window, 0))
+                a, b = _window_hashes(words, starts, window)
                 at = np.searchsorted(h1, a)
                 hit = np.flatnonzero((at < len(h1)) & (h1[np.minimum(at, len(h1) - 1)] == a))
-                starts, at, a = starts[hit], at[hit], a[hit]
-                b = to_long(words.run_hashes(starts, window, 1))
+                starts, at, a, b = starts[hit], at[hit], a[hit], b[hit]
                 while len(at):  # once, unless two windows share their first 64 bits
                     right = h2[at] == b
                     covered = starts[right & (first_doc[at] < ids[first + words.row[starts]])]
