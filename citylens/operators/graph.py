@@ -1,12 +1,14 @@
 """Connected components of a bipartite membership graph.
 
 Nodes (for example owner registrations) are linked when they share a hub
-(for example a building address).  Labels propagate node -> hub -> node as
-the minimum node id seen, one join and one aggregation per half step, until
-no label changes.  No node-to-node edge list is ever built, so a hub shared
-by many nodes costs one row per membership rather than all pairs.  Labels are
-checkpointed to the session's checkpoint folder every round so the lineage
-(and a lost executor's recomputation) stays one round long.
+(for example a building address).  Every round, each node and the node it is
+labelled with take the least label seen at any shared hub, and labels then
+skip ahead to their label's own label.  Chains therefore shrink by a factor
+each round, and a chain of thousands takes about a dozen.  No node-to-node
+edge list is ever built, so a hub shared by many nodes costs one row per
+membership rather than all pairs.  Labels are checkpointed to the session's
+checkpoint folder every round so the lineage (and a lost executor's
+recomputation) stays one round long.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ def _cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, memberships: DataFrame, node: str,
-                         hub: Sequence[str], max_rounds: int = 1000) -> DataFrame:
+                         hub: Sequence[str]) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has one row per node in column ``node``; ``memberships`` has
@@ -40,30 +42,27 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str,
                        .withColumn("_id", F.monotonically_increasing_id()))
     edges = _cut_lineage(memberships.select(node, *hub).distinct()
                          .join(ids, node).select(F.col("_id").alias("_node"), *hub))
-    labels = propagate_min_labels(ids.select(F.col("_id").alias("_node")), edges, "_node",
-                                  hub, max_rounds)
+    labels = propagate_min_labels(ids.select(F.col("_id").alias("_node")), edges, "_node", hub)
     named = ids.select(F.col("_id").alias("_node"), node)
     comp_name = ids.select(F.col("_id").alias("component"), F.col(node).alias("_component"))
     return (labels.join(named, "_node").join(comp_name, "component")
             .select(node, F.col("_component").alias("component")))
 
 
-def propagate_min_labels(nodes: DataFrame, edges: DataFrame, node: str, hub: list[str],
-                         max_rounds: int) -> DataFrame:
-    """Minimum-label propagation over (node, *hub) edges; returns (node, component)."""
+def propagate_min_labels(nodes: DataFrame, edges: DataFrame, node: str, hub: list[str]) -> DataFrame:
+    """Label numbered nodes over (node, *hub) edges; returns (node, component)."""
     labels = _cut_lineage(nodes.withColumn("component", F.col(node)))
-    for _ in range(max_rounds):
-        hub_label = (edges.join(labels, node)
-                     .groupBy(*hub).agg(F.min("component").alias("hub_component")))
-        offered = (edges.join(hub_label, hub)
-                   .groupBy(node).agg(F.min("hub_component").alias("offered")))
-        updated = (labels.join(offered, node, "left")
-                   .select(node, F.least("component", F.coalesce("offered", "component"))
-                           .alias("component"),
-                           (F.col("offered") < F.col("component")).alias("_changed")))
-        updated = _cut_lineage(updated)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    while True:
+        labelled = edges.join(labels, node)
+        hub_label = labelled.groupBy(*hub).agg(F.min("component").alias("_offer"))
+        offers = labelled.join(hub_label, hub).where(F.col("_offer") < F.col("component"))
+        offered = (offers.select(F.explode(F.array(node, "component")).alias(node), "_offer")
+                   .groupBy(node).agg(F.min("_offer").alias("_offer")))
+        hooked = _cut_lineage(labels.join(offered, node, "left").select(
+            node, F.least("component", "_offer").alias("component"), F.col("_offer").isNotNull().alias("_changed")))
+        if hooked.where("_changed").isEmpty():
+            return hooked.drop("_changed")
+        ahead = hooked.where(F.col(node) != F.col("component")).select(
+            F.col(node).alias("component"), F.col("component").alias("_ahead"))
+        labels = _cut_lineage(hooked.join(ahead, "component", "left").select(
+            node, F.coalesce("_ahead", "component").alias("component")))
