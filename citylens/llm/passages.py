@@ -23,6 +23,8 @@ shard's text, not the corpus.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import ahocorasick
 import numpy as np
 import pyarrow as pa
@@ -179,7 +181,7 @@ def _remove(window: int):
         return pa.table({
             "doc_id": ids, "n_words": np.concatenate(n_words).astype(np.int64),
             "n_removed": np.concatenate(n_removed).astype(np.int64),
-            "kept_text": pa.concat_arrays(kept).cast(pa.string())})
+            "kept_text": pa.concat_arrays(kept).cast(pa.string()), "row": docs["row"]})
     return run
 
 
@@ -198,10 +200,11 @@ def _without(words: Words, drop: np.ndarray) -> pa.Array:
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50, phrase: int = 8,
-                             shard_docs: int = SHARD_DOCS) -> DataFrame:
-    """Return (doc_id, n_words, n_removed, kept_text) for each row of ``docs``.
+                             shard_docs: int = SHARD_DOCS, carry: Sequence[str] = ()) -> DataFrame:
+    """Return (doc_id, n_words, n_removed, kept_text, row) for each row of ``docs``.
 
-    ``docs`` needs doc_id and text; other columns are ignored.  ``kept_text``
+    ``docs`` needs doc_id and text; of its other columns, those named in
+    ``carry`` come back unchanged as fields of ``row``.  ``kept_text``
     is the text without its removed words, its other white space unchanged.  A
     null or empty text has no words and gives an empty text.  Texts shorter
     than the window keep all words.  Rows with equal ids count as one document,
@@ -213,9 +216,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, phrase: int = 8,
         raise ValueError("a phrase cannot be longer than the window")
     shards = max(1, -(-docs.count() // shard_docs))
     largest = F.lit((1 << 63) - 1)
-    rows = docs.select(F.coalesce("doc_id", largest).cast("long").alias("doc_id"), "text",
+    carried = F.struct("doc_id", *carry).alias("row")
+    rows = docs.select(F.coalesce("doc_id", largest).cast("long").alias("doc_id"), "text", carried,
                        F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard"))
-    holders = (rows.mapInArrow(_emit_phrases(window, phrase), _PHRASES)
+    holders = (rows.drop("row").mapInArrow(_emit_phrases(window, phrase), _PHRASES)
                .groupBy("phrase", "shard")
                .agg(F.min(F.struct("doc_id", "place")).alias("held"), F.max("doc_id").alias("last")))
     same_phrase = Window.partitionBy("phrase")
@@ -230,7 +234,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, phrase: int = 8,
     seen = (windows.withColumn("_first", F.min("first_doc").over(Window.partitionBy("h1", "h2")))
             .where(F.col("_first") < F.col("last_doc"))
             .select("shard", "h1", "h2", F.col("_first").alias("first_doc")))
-    kept = by_shard.cogroup(seen.groupBy("shard")).applyInArrow(_remove(window), _KEPT)
+    kept = by_shard.cogroup(seen.groupBy("shard")).applyInArrow(
+        _remove(window), f"{_KEPT}, row {rows.schema['row'].dataType.simpleString()}")
     return kept.withColumn("doc_id", F.nullif("doc_id", largest))
 
 
