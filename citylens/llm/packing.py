@@ -10,9 +10,11 @@ ranks the pieces of each length in parallel and looks up their places.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -25,43 +27,60 @@ from citylens.sources.sinks import materialise
 
 SEQUENCE_TOKENS = 2048
 #: Words whose tokens a worker remembers before it starts anew.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+# How byte-level vocabularies of this kind cut a text before they look up its parts.
+_WORD_PATTERN = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # A space with white space on either side (or at the end) may share a token with it.
 _JOINED_SPACE = re.compile(r"\s \s|\s \Z")
 
 
+def _byte_ranks(path: str) -> dict[bytes, int]:
+    """A byte-level vocabulary file's tokens as bytes, without its special ones.
+
+    The file writes printable bytes as themselves and the others, in order, as
+    the characters from 256 on.
+    """
+    with open(path, encoding="utf-8") as file:
+        parts = json.load(file)
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte = {chr(b): b for b in plain}
+    byte |= {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
+    special = {t["content"] for t in parts["added_tokens"]}
+    return {bytes(byte[c] for c in token): i for token, i in parts["model"]["vocab"].items() if token not in special}
+
+
 class Tokens:
     """Token ids of whole texts as packed unsigned 32-bit integers.
 
-    For vocabularies whose words begin at the space before them: a text's ids
-    are those of its space-separated parts, each with its space.  Texts with
-    runs of white space are encoded whole.
+    For byte-level vocabularies whose words begin at the space before them: a
+    text's ids are those of its space-separated parts, each with its space.
+    Parts are encoded once and remembered.  Texts with runs of white space are
+    encoded whole.
     """
 
     def __init__(self, path: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.whole = Tokenizer.from_file(path)
+        self.whole.encode_special_tokens = True  # their names in a text are ordinary text
+        self.words = tiktoken.Encoding("words", pat_str=_WORD_PATTERN, mergeable_ranks=_byte_ranks(path),
+                                       special_tokens={})
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.asarray(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
     def encode(self, text: str) -> bytes:
         if _JOINED_SPACE.search(text):
-            return self._encode([text])[0]
+            return np.asarray(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         first, *rest = text.split(" ")
-        known = self.known
+        known, encode = self.known, self.words.encode_ordinary
         if len(known) > KNOWN_WORDS:
             known.clear()
-        new = list({w for w in rest if w not in known})
-        if new:
-            known.update(zip(new, self._encode([" " + w for w in new])))
-        return self._encode([first])[0] + b"".join([known[w] for w in rest])
+        for word in rest:
+            if word not in known:
+                known[word] = array("I", encode(" " + word)).tobytes()
+        return array("I", encode(first)).tobytes() + b"".join([known[w] for w in rest])
 
 
 @lru_cache(maxsize=1)
