@@ -95,12 +95,12 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def _logistic(x: np.ndarray, y: np.ndarray, penalty: float, steps: int = 150) -> np.ndarray:
     """Weights, the last for a constant, by gradient steps with momentum."""
-    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
-    rate = 4 / max(1e-9, float((x ** 2).sum(axis=1).mean()))
-    w, speed = np.zeros(x.shape[1], x.dtype), np.zeros(x.shape[1], x.dtype)
+    y = y.astype(x.dtype)
+    rate = 4 / (1 + float(np.einsum("ij,ij->", x, x)) / max(1, len(x)))
+    w, speed = np.zeros(x.shape[1] + 1, x.dtype), np.zeros(x.shape[1] + 1, x.dtype)
     for _ in range(steps):
-        slope = x.T @ (_sigmoid(x @ w) - y).astype(x.dtype) / max(1, len(y))
-        slope[:-1] += penalty * w[:-1]
+        off = _sigmoid(x @ w[:-1] + w[-1]) - y
+        slope = np.append(off @ x + penalty * len(y) * w[:-1], off.sum()) / max(1, len(y))
         speed = 0.9 * speed - rate * slope
         w = w + speed
     return w
@@ -129,10 +129,12 @@ class _View:
         chosen = chosen[apart[chosen] > 3]
         place = np.full(size, -1)
         place[chosen] = np.arange(len(chosen))
-        grid = np.zeros((self.n, len(chosen)), np.float32)
-        used = place[self.features] >= 0
-        grid[self.rows[used], place[self.features[used]]] = 1
-        w = _logistic(grid[at], y, 1e-4)
+        line = np.full(self.n, -1)
+        line[at] = np.arange(len(at))
+        used = (place[self.features] >= 0) & (label[self.rows] >= 0)
+        grid = np.zeros((len(at), len(chosen)), np.float32)
+        grid[line[self.rows[used]], place[self.features[used]]] = 1
+        w = _logistic(grid, y, 1e-4)
         weights = np.zeros(size + 1, np.float32)
         weights[chosen], weights[-1] = w[:-1], w[-1]
         return weights
@@ -141,10 +143,10 @@ class _View:
         return np.bincount(self.rows, weights[self.features], self.n) + weights[-1]
 
 
-def _view(lists) -> _View:
-    sizes = [len(x) for x in lists]
-    flat = np.concatenate([np.zeros(0, np.int64), *map(np.asarray, lists)]).astype(np.int64)
-    return _View(np.repeat(np.arange(len(sizes)), sizes), flat, len(sizes))
+def _view(lists: pa.ChunkedArray) -> _View:
+    sizes = np.concatenate([np.zeros(0, np.int64), *(np.asarray(c.value_lengths()) for c in lists.chunks)])
+    flat = np.concatenate([np.zeros(0, np.int32), *(np.asarray(c.flatten()) for c in lists.chunks)])
+    return _View(np.repeat(np.arange(len(sizes), dtype=np.int32), sizes.astype(np.int64)), flat, len(sizes))
 
 
 def co_train(views: list[_View], labels: np.ndarray, rounds: int = ROUNDS, sure: float = SURE) -> tuple:
@@ -184,8 +186,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED,
     sample = (docs.select("doc_id", *columns).join(F.broadcast(chosen), "doc_id")  # bounded by the sample's size
               .select(*columns, *TARGETS)
               .mapInArrow(_listed, "poor int, toxic int, text_view array<int>, meta_view array<int>").toArrow())
-    views = [_view([np.asarray(x.values) for x in sample[name]]) for name in ("text_view", "meta_view")]
-    return [co_train(views, np.asarray(sample[target].fill_null(-1)).astype(np.int64)) for target in TARGETS]
+    views = [_view(sample[name]) for name in ("text_view", "meta_view")]
+    labels_of = {target: np.asarray(sample[target].fill_null(-1)).astype(np.int64) for target in TARGETS}
+    del sample
+    return [co_train(views, labels_of[target]) for target in TARGETS]
 
 
 def _scores(batch: pa.RecordBatch, models: list[tuple]) -> np.ndarray:
