@@ -9,6 +9,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from citylens.plans import (
     addresses,
@@ -24,10 +25,12 @@ from citylens.plans import (
     slices,
 )
 from citylens.session import builder
+from citylens.sources import load
 from citylens.sources.sinks import write_panel
+from citylens.streaming import jobs as streams
 
 JOB_MODULES = (parking, housing, dob, overview, combined, addresses, quality, slices, approx,
-               models)
+               models, load, streams)
 
 
 def find_job(name: str):
@@ -58,7 +61,12 @@ def main(argv=None) -> None:
     elif args.command == "refresh":
         reports.refresh_dashboard(spark, args.source, args.out, filters).show(40)
     else:
-        rows = write_panel(find_job(args.name)(spark, args.source), args.out, args.format,
+        chosen = {k: v for k, v in filters.items() if v is not None}
+        job = find_job(args.name)
+        if chosen and "filters" not in inspect.signature(job).parameters:
+            ap.error(f"{args.name} takes no filters")
+        result = job(spark, args.source, **({"filters": chosen} if chosen else {}))
+        rows = write_panel(result, args.out, args.format,
                            single_file=False)
         print(f"{args.name}: {rows} rows written to {args.out}")
 

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from citylens.functions.columns import all_digits
+from citylens.operators.core import literal_rows
 from citylens.schema import DOB_TABLE, HOUSING_TABLE, TABLE_SCHEMAS
 from citylens.sources.tables import Tables
 
@@ -23,29 +24,30 @@ _PADDED = r"\A[ \t\n\r\u00A0]|[ \t\n\r\u00A0]\z"
 def string_column_profile(df: DataFrame, table: str) -> DataFrame:
     """Per string column: rows, NULLs, empty, padded and distinct values.
 
-    The string columns are unpivoted into (column, value) and counted per
-    distinct value first (map-side combined), so the second aggregation sees
-    one row per distinct value per column.
+    Every value becomes its column's number, a 96-bit digest and three flags
+    before anything is shuffled, so long texts do not travel.  Columns of an
+    empty table have a row of zeros.
     """
     cols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols
-    ])).alias("kv")).select("kv.column_name", "kv.value")
-    per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    v = F.col("value")
-    n = F.col("n")
-    out = per_value.groupBy("column_name").agg(
-        F.sum(n).alias("rows"),
-        F.coalesce(F.sum(F.when(v.isNull(), n)), F.lit(0)).alias("nulls"),
-        F.coalesce(F.sum(F.when(v == "", n)), F.lit(0)).alias("empty"),
-        F.coalesce(F.sum(F.when((v != "") & v.rlike(_PADDED), n)), F.lit(0)).alias("padded"),
-        F.count(v).alias("distinct"),
-    )
-    order = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("column_name"))
-    return out.orderBy(order).select(F.lit(table).alias("table_name"), "column_name",
-                                     F.col("rows").cast("bigint"), F.col("nulls").cast("bigint"),
-                                     F.col("empty").cast("bigint"), F.col("padded").cast("bigint"),
-                                     "distinct")
+
+    def digest(number: int, c: str):
+        v = F.col(c)
+        return F.struct(F.lit(number).alias("_column"), F.xxhash64(v).alias("_h1"), F.hash(v).alias("_h2"),
+                        v.isNull().alias("_null"), F.coalesce(v == "", F.lit(False)).alias("_empty"),
+                        F.coalesce((v != "") & v.rlike(_PADDED), F.lit(False)).alias("_padded"))
+
+    values = df.select(F.inline(F.array(*[digest(i, c) for i, c in enumerate(cols)])))
+    per_value = values.groupBy(*values.columns).agg(F.count(F.lit(1)).alias("n"))
+    names = ("rows", "nulls", "empty", "padded", "distinct")
+    counted = per_value.groupBy("_column").agg(
+        F.sum("n").alias("rows"), *[F.sum(F.when(F.col(flag), F.col("n")).otherwise(0)).alias(name)
+                                    for flag, name in (("_null", "nulls"), ("_empty", "empty"), ("_padded", "padded"))],
+        F.count_if(~F.col("_null")).alias("distinct"))
+    listed = literal_rows(df.sparkSession, list(enumerate(cols)), StructType(
+        [StructField("_column", IntegerType()), StructField("column_name", StringType())]))
+    return (listed.join(counted, "_column", "left").orderBy("_column")
+            .select(F.lit(table).alias("table_name"), "column_name",
+                    *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in names]))
 
 
 def source_column_profile(spark: SparkSession, source: str) -> DataFrame:

@@ -14,19 +14,23 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from citylens.filters import Filters
 from citylens.operators.core import literal_rows
 from citylens.plans import combined, dob, housing, overview, parking
+from citylens.schema import TABLE_SCHEMAS
 from citylens.sources.sinks import scratch_folder, write_json, write_panel
-from citylens.sources.tables import Tables
+from citylens.sources.tables import Tables, table_path
 
 REPORT_SCHEMA = StructType([StructField("panel", StringType()), StructField("rows", LongType())])
 MANIFEST_SCHEMA = StructType([
     StructField("rows", LongType()),
     StructField("report", StringType()), StructField("panel", StringType()),
 ])
+# What an entry's own files hold; report and panel are in its path.
+ENTRY_SCHEMA = StructType([StructField("rows", LongType()), StructField("inputs", StringType())])
 
 # Panels are independent Spark jobs; this many are submitted at once so that
 # small panels do not leave the cluster idle between jobs.
@@ -103,8 +107,17 @@ def write_report(spark: SparkSession, source: str, out: str, report: str,
     return literal_rows(spark, counts, REPORT_SCHEMA)
 
 
+def _inputs(spark: SparkSession, source: str, filters: Filters) -> str:
+    """Names the filter set and the input files as they are now."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([table_path(source, table) for table in TABLE_SCHEMAS])
+             .select("path", "length", "modificationTime"))  # listed, not read
+    state = files.agg(F.bit_xor(F.xxhash64(*files.columns)), F.count("path")).first()
+    return f"{filters} {state[0]} {state[1]}"
+
+
 def _manifest(spark: SparkSession, out: str) -> DataFrame:
-    """Committed manifest entries, one per finished panel.
+    """Committed manifest entries, one per panel, with the inputs it was made from.
 
     The manifest is a JSON folder with one ``report=<r>/panel=<p>`` entry
     per panel, each written by its own job (concurrent jobs never share an
@@ -112,9 +125,10 @@ def _manifest(spark: SparkSession, out: str) -> DataFrame:
     before any panel is finished.
     """
     path = f"{out}/_manifest"
-    marker = literal_rows(spark, [], StructType(MANIFEST_SCHEMA.fields[0:1]))
+    marker = literal_rows(spark, [], ENTRY_SCHEMA)
     marker.write.mode("overwrite").json(f"{path}/_created")
-    return spark.read.schema(MANIFEST_SCHEMA).json(path).select("report", "panel", "rows")
+    schema = StructType([*MANIFEST_SCHEMA.fields, ENTRY_SCHEMA["inputs"]])
+    return spark.read.schema(schema).json(path).select("report", "panel", "rows", "inputs")
 
 
 def refresh_dashboard(spark: SparkSession, source: str, out: str, filters=None) -> DataFrame:
@@ -122,31 +136,35 @@ def refresh_dashboard(spark: SparkSession, source: str, out: str, filters=None)
 
     A panel counts as finished once its manifest entry is committed, which
     happens only after the panel's own files were committed.  On restart,
-    finished panels are kept and only the others are (re)written.
-    Returns (report, panel, rows) for all panels, read from the manifest.
+    panels finished for the same filters and the same input files are kept and
+    only the others are (re)written.  Returns (report, panel, rows) for all
+    panels, read from the manifest.
     """
     out = out.rstrip("/")
     t, f = Tables(spark, source), Filters.of(filters)
-    done = {(r["report"], r["panel"])
-            for r in _manifest(spark, out).select("report", "panel").collect()}
+    inputs = _inputs(spark, source, f)
+    known = {(r["report"], r["panel"]): r["inputs"] for r in _manifest(spark, out).collect()}
+    done = {key for key, made_from in known.items() if made_from == inputs}
     todo = [((report, panel), df, f"{out}/{report}/{panel}")
             for report, build in REPORTS.items()
             if any((report, p) not in done for p in REPORT_PANELS[report])
             for panel, df in build(t, f).items()
             if (report, panel) not in done]
 
-    def write_and_record(key, df, path):
-        rows = write_json(df, path)
-        entry = literal_rows(spark, [(rows,)], StructType(MANIFEST_SCHEMA.fields[0:1]))
-        entry.coalesce(1).write.mode("overwrite").json(
+    def record(key, rows, made_from):
+        literal_rows(spark, [(rows, made_from)], ENTRY_SCHEMA).coalesce(1).write.mode("overwrite").json(
             f"{out}/_manifest/report={key[0]}/panel={key[1]}")
-        return rows
+
+    def write_and_record(key, df, path):
+        if key in known:  # its files are about to change
+            record(key, None, None)
+        record(key, write_json(df, path), inputs)
 
     with ThreadPoolExecutor(max_workers=PANEL_PARALLELISM) as pool:
         futures = [pool.submit(write_and_record, *job) for job in todo]
         for fut in futures:
             fut.result()
-    return _manifest(spark, out)
+    return _manifest(spark, out).drop("inputs")
 
 
 def _report_job(report: str):

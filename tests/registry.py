@@ -15,9 +15,6 @@ ORACLES = [
      parking.AVG_FINE_BY_BOROUGH_SQL, True),
     ("parking_fine_sensitivity", parking.parking_fine_sensitivity,
      parking.FINE_SENSITIVITY_SQL, True),
-    ("parking_top_precincts", parking.parking_top_precincts, parking.TOP_PRECINCTS_SQL, True),
-    ("parking_state_fine_stats", parking.parking_state_fine_stats,
-     parking.STATE_FINE_STATS_SQL, True),
     ("parking_vehicle_year_trend", parking.parking_vehicle_year_trend,
      parking.VEHICLE_YEAR_TREND_SQL, True),
     ("parking_fine_rollup", parking.parking_fine_rollup, parking.FINE_ROLLUP_SQL, False),
@@ -58,17 +55,12 @@ ORACLES = [
     ("street_profile", combined.job_street_profile, combined.STREET_PROFILE_SQL, False),
     ("combined_correlation_matrix", combined.combined_correlation_matrix,
      combined.CORRELATION_MATRIX_SQL, True),
-    ("combined_synergy_matrix", combined.combined_synergy_matrix,
-     combined.SYNERGY_MATRIX_SQL, True),
     ("combined_urban_distress", combined.combined_urban_distress,
      combined.URBAN_DISTRESS_SQL, True),
-    ("combined_landlord_index", combined.combined_landlord_index,
-     combined.LANDLORD_INDEX_SQL, True),
     ("combined_multi_agency_streets", combined.combined_multi_agency_streets,
      combined.MULTI_AGENCY_STREETS_SQL, True),
     ("combined_revenue_vs_risk", combined.combined_revenue_vs_risk,
      combined.REVENUE_VS_RISK_SQL, True),
-    ("combined_geocoding", combined.combined_geocoding, combined.GEOCODING_SQL, False),
     ("address_activity_index", addresses.address_activity_index,
      addresses.ACTIVITY_INDEX_SQL, False),
     ("address_spelling_variants", addresses.address_spelling_variants,
