@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -33,17 +33,26 @@ KM_PER_DEGREE_LAT = 110.574
 KM_PER_DEGREE_LON_AT_EQUATOR = 111.320
 
 
+def is_place() -> F.Column:
+    """Neither coordinate is 0.0, which stands for an unknown one."""
+    return (F.col("latitude") != 0.0) & (F.col("longitude") != 0.0)
+
+
 def located_points(dob: DataFrame) -> DataFrame:
-    """Construction rows with usable coordinates, projected to planar km.
+    """Construction rows at real places, projected to planar km."""
+    return projected_points(dob).where(is_place())
+
+
+def projected_points(dob: DataFrame) -> DataFrame:
+    """Construction rows with both coordinates, projected to planar km.
 
-    Rows missing a coordinate, and (0, 0)-style placeholder coordinates, are
-    not locations and are left out.  The projection is equirectangular
-    around the data's mean latitude, which is accurate at city scale.
+    The projection is equirectangular around the mean latitude of the real
+    places, which is accurate at city scale.
     """
     lat, lon = F.col("latitude"), F.col("longitude")
-    pts = dob.where(lat.isNotNull() & lon.isNotNull() & (lat != 0.0) & (lon != 0.0))
+    pts = dob.where(lat.isNotNull() & lon.isNotNull())
     # One number, computed once, instead of a subquery inside every plan.
-    mean_lat = pts.agg(F.avg("latitude")).first()[0] or 0.0
+    mean_lat = pts.where(is_place()).agg(F.avg("latitude")).first()[0] or 0.0
     kx = F.lit(KM_PER_DEGREE_LON_AT_EQUATOR * math.cos(math.radians(mean_lat)))
     return pts.select("isn_dob_bis_viol", "borough", "street", "latitude", "longitude",
                       (lon * kx).alias("x_km"), (lat * KM_PER_DEGREE_LAT).alias("y_km"))
@@ -88,30 +97,33 @@ def geo_kmeans(dob: DataFrame, k: int = 15, seed: int = 7, max_iter: int = 20) -
 
     One row per cluster: its id, number of violations, centroid (degrees),
     mean and maximum distance of members to the centroid in km, and the
-    most common borough.  Clusters are ordered by size.  With no located
-    rows there are no clusters.  After the fit, rows are assigned with a
-    built-in expression and summarised in one pass: first per (cluster,
-    borough), then per cluster.
+    most common borough.  Clusters are ordered by size.  Rows with a
+    coordinate of 0.0 take no part in the fit; they are counted in a last row
+    whose cluster and place are NULL.  With no located rows there are no
+    clusters.  After the fit, rows are assigned with a built-in expression and
+    summarised in one pass: first per (cluster, borough), then per cluster.
     """
-    points = located_points(dob)
+    points = projected_points(dob)
     if _is_empty(points):
         return literal_rows(dob.sparkSession, [], CLUSTER_SCHEMA)
-    centers = fit_centers(points, k, seed, max_iter)
+    places = points.where(is_place())
+    centers = [(0.0, 0.0)] if _is_empty(places) else fit_centers(places, k, seed, max_iter)
     arr = F.array(*[F.array(F.lit(x), F.lit(y)) for x, y in centers])
-    assigned = points.withColumn("cluster", nearest_center(centers))
+    assigned = points.withColumn("cluster", F.when(is_place(), nearest_center(centers)))
     center = F.element_at(arr, F.col("cluster") + 1)
     dist = F.sqrt((F.col("x_km") - center[0]) ** 2 + (F.col("y_km") - center[1]) ** 2)
-    per_borough = (assigned.withColumn("dist_km", dist)
+    per_borough = (assigned.withColumn("dist_km", F.when(is_place(), dist))
                    .groupBy("cluster", "borough")
-                   .agg(F.count(F.lit(1)).alias("n"), F.sum("latitude").alias("slat"),
-                        F.sum("longitude").alias("slon"), F.sum("dist_km").alias("sdist"),
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum(F.when(is_place(), F.col("latitude"))).alias("slat"),
+                        F.sum(F.when(is_place(), F.col("longitude"))).alias("slon"),
+                        F.sum("dist_km").alias("sdist"),
                         F.max("dist_km").alias("mdist")))
     summary = per_borough.groupBy("cluster").agg(
         F.sum("n").alias("violations"),
         (F.sum("slat") / F.sum("n")).alias("lat"), (F.sum("slon") / F.sum("n")).alias("lon"),
         (F.sum("sdist") / F.sum("n")).alias("mean_km"), F.max("mdist").alias("max_km"),
         F.max_by("borough", F.struct("n", F.col("borough"))).alias("main_borough"))
-    return (summary.orderBy(F.desc("violations"), "cluster")
+    return (summary.orderBy(F.col("cluster").isNull(), F.desc("violations"), "cluster")
             .select(F.col("cluster").cast("int"), "violations", "lat", "lon", "mean_km",
                     "max_km", "main_borough"))
 
@@ -131,10 +143,15 @@ CATEGORICAL = ("violation_description", "borough", "time_period", "violation_pre
                "registration_state")
 
 
+#: Numbers that a field's values are hashed to, so a free-text field cannot widen the model.
+BUCKETS = 4096
+
+
 def ticket_features(parking: DataFrame) -> DataFrame:
-    """Model inputs: the fine (0 when missing, with a missing flag) and the
-    categorical fields (NULL kept as its own level)."""
-    cols = [F.coalesce(F.col(c), F.lit("<null>")).alias(c) for c in CATEGORICAL]
+    """Model inputs: the fine (0 when missing, with a missing flag) and each
+    categorical field's bucket (NULL is a value of its own)."""
+    cols = [F.pmod(F.xxhash64(F.coalesce(F.col(c).cast("string"), F.lit("<null>"))), F.lit(BUCKETS))
+            .cast("int").alias(c) for c in CATEGORICAL]
     fine = F.col("calculated_fine").cast("double")
     return parking.select(
         "summons_number", "is_high_value", *cols,
@@ -149,17 +166,15 @@ def held_out(df: DataFrame, share: float = 0.2) -> F.Column:
 
 
 def high_value_pipeline() -> Pipeline:
-    """One indexer for all categorical columns (label counts in one pass),
-    one-hot encoding, assembly and logistic regression."""
-    idx = StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_i" for c in CATEGORICAL],
+    """One-hot encoding of the buckets, assembly and logistic regression."""
+    # A bucket above all those seen in training has no slot and weighs nothing.
+    enc = OneHotEncoder(inputCols=list(CATEGORICAL), outputCols=[f"{c}_v" for c in CATEGORICAL],
                         handleInvalid="keep")
-    enc = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL],
-                        outputCols=[f"{c}_v" for c in CATEGORICAL], handleInvalid="keep")
     vec = VectorAssembler(inputCols=["fine", "fine_missing"] + [f"{c}_v" for c in CATEGORICAL],
                           outputCol="features")
     # Held-out accuracy is flat beyond about 10 iterations on these features.
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=15, regParam=1e-4)
-    return Pipeline(stages=[idx, enc, vec, lr])
+    return Pipeline(stages=[enc, vec, lr])
 
 
 def labelled(parking: DataFrame) -> DataFrame:
@@ -182,27 +197,21 @@ def split_train(parking: DataFrame) -> tuple[PipelineModel, DataFrame]:
 def linear_margin(model: PipelineModel) -> F.Column:
     """The fitted model's margin as a built-in expression over the feature columns.
 
-    The pipeline is one indexer, one one-hot encoder, an assembler of
-    [fine, fine_missing, one-hot blocks...] and a logistic regression, so the
-    margin is the intercept plus one coefficient per numeric input and one
-    per category.  The indexer keeps unseen values as one extra index after
-    its labels; with the encoder also keeping invalid values and dropping its
-    last level, every index (the unseen one included) has its own slot.
-    Scoring this way stays inside generated code and needs no Python or
-    model object on the executors; the literal maps hold one entry per
-    category the model was trained on.
+    The pipeline is a one-hot encoder, an assembler of [fine, fine_missing,
+    one-hot blocks...] and a logistic regression, so the margin is the
+    intercept plus one coefficient per numeric input and one per bucket.
+    Scoring this way stays inside generated code and needs no Python or model
+    object on the executors.  A field's coefficients are one constant array of
+    at most ``BUCKETS`` numbers, written as text that Spark parses once.
     """
-    indexer, encoder, _, lr = model.stages
+    encoder, _, lr = model.stages
     w = lr.coefficients.toArray()
     margin = F.lit(float(lr.intercept)) + F.col("fine") * float(w[0]) + \
         F.col("fine_missing") * float(w[1])
     offset = 2
-    for column, labels, size in zip(CATEGORICAL, indexer.labelsArray, encoder.categorySizes):
-        block = [float(w[offset + i]) for i in range(size)]
-        coef = F.create_map(*[x for i, lab in enumerate(labels)
-                              for x in (F.lit(lab), F.lit(block[i]))])
-        unseen = block[len(labels)] if len(labels) < size else 0.0
-        margin = margin + F.coalesce(F.try_element_at(coef, F.col(column)), F.lit(unseen))
+    for column, size in zip(CATEGORICAL, encoder.categorySizes):
+        block = F.split(F.lit(" ".join(repr(float(x)) for x in w[offset:offset + size])), " ").cast("array<double>")
+        margin = margin + F.coalesce(F.get(block, F.col(column)), F.lit(0.0))
         offset += size
     if offset != len(w):
         raise ValueError("unexpected feature layout")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from citylens.plans import models
 from citylens.sources.tables import Tables
+from tests.frames import dob as dob_rows
 
 
 def test_every_point_is_in_its_nearest_cluster(spark, sf001):
@@ -20,8 +21,20 @@ def test_every_point_is_in_its_nearest_cluster(spark, sf001):
 def test_cluster_summary_covers_all_located_rows(spark, sf001):
     dob = Tables(spark, sf001).dob()
     summary = models.geo_kmeans(dob, k=8)
-    assert summary.agg(F.sum("violations")).first()[0] == models.located_points(dob).count()
-    assert summary.count() == 8
+    clusters = summary.where("cluster IS NOT NULL")
+    assert clusters.agg(F.sum("violations")).first()[0] == models.located_points(dob).count()
+    assert clusters.count() == 8
+
+
+def test_rows_without_a_real_place_are_counted_apart(spark):
+    places = [(40.7, -73.9), (40.8, -73.8), (40.6, -74.0)]
+    rows = [{"latitude": a, "longitude": b, "borough": "Bronx"} for a, b in
+            [*places, (0.0, 0.0), (40.7, 0.0), (None, -73.9)]]
+    got = [tuple(r) for r in models.geo_kmeans(dob_rows(spark, rows), k=2).collect()]
+    assert got[-1] == (None, 2, None, None, None, None, "Bronx")
+    assert sum(r[1] for r in got[:-1]) == 3
+    only = models.geo_kmeans(dob_rows(spark, rows[3:])).collect()
+    assert [r["violations"] for r in only] == [2]
 
 
 def test_high_value_model_held_out_accuracy(spark, sf001):
