@@ -74,15 +74,17 @@ def vehicle_year_rejects(spark: SparkSession, source: str) -> DataFrame:
 def repeated_tickets(parking: DataFrame) -> DataFrame:
     """Ticket numbers delivered more than once; whether all copies are equal.
 
-    Copies are equal when the whole row is (NULL equal to NULL): the number
-    of distinct whole-row structs per ticket is 1.  Spark plans the single
-    distinct aggregate with one shuffle on the ticket number.
+    Copies are equal when the whole row is (NULL equal to NULL).  Each row is
+    reduced to a 96-bit digest of its values and of which are NULL; all copies
+    agree where the least and the greatest digests do.  These are combined
+    before the shuffle, so a ticket with many copies sends one row per task.
     """
-    row = F.struct(*[F.col(c) for c in parking.columns])
-    return (parking.groupBy("summons_number")
-            .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(row).alias("_versions"))
-            .where(F.col("copies") >= 2)
-            .select("summons_number", "copies", (F.col("_versions") == 1).alias("identical")))
+    values = [*parking.columns, *[F.col(c).isNull() for c in parking.columns]]
+    rows = parking.select("summons_number", F.xxhash64(*values).alias("_h1"), F.hash(*values).alias("_h2"))
+    same = [F.min(h) == F.max(h) for h in ("_h1", "_h2")]
+    return (rows.groupBy("summons_number")
+            .agg(F.count(F.lit(1)).alias("copies"), (same[0] & same[1]).alias("identical"))
+            .where(F.col("copies") >= 2))
 
 
 def repeated_ticket_audit(spark: SparkSession, source: str) -> DataFrame:

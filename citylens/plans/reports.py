@@ -9,7 +9,7 @@ manifest, so a stopped refresh resumes with only the missing panels.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
@@ -54,29 +54,31 @@ def write_panels(jobs: list[tuple[object, DataFrame, str]],
         return [(key, f.result()) for key, f in futures]
 
 
-def overview_panels(t: Tables, f: Filters) -> dict[str, DataFrame]:
-    p, h, d = f.parking(t.parking()), f.housing(t.housing()), f.dob(t.dob())
-    return {name: fn(p, h, d) for name, fn in overview.PANELS.items()}
+def _panels(makers: dict[str, Callable], wanted: Collection[str] | None,
+            *tables: DataFrame) -> dict[str, DataFrame]:
+    """The wanted panels (None: all); others run no job, not even a preparing one."""
+    return {name: make(*tables) for name, make in makers.items() if wanted is None or name in wanted}
 
 
-def parking_panels(t: Tables, f: Filters) -> dict[str, DataFrame]:
-    p = f.parking(t.parking())
-    return {name: fn(p) for name, fn in parking.PANELS.items()}
+def overview_panels(t: Tables, f: Filters, wanted: Collection[str] | None = None) -> dict[str, DataFrame]:
+    return _panels(overview.PANELS, wanted, f.parking(t.parking()), f.housing(t.housing()), f.dob(t.dob()))
 
 
-def housing_panels(t: Tables, f: Filters) -> dict[str, DataFrame]:
-    h = f.housing(t.housing())
-    return {name: fn(h) for name, fn in housing.PANELS.items()}
+def parking_panels(t: Tables, f: Filters, wanted: Collection[str] | None = None) -> dict[str, DataFrame]:
+    return _panels(parking.PANELS, wanted, f.parking(t.parking()))
 
 
-def dob_panels(t: Tables, f: Filters) -> dict[str, DataFrame]:
-    d = f.dob(t.dob())
-    return {name: fn(d) for name, fn in dob.PANELS.items()}
+def housing_panels(t: Tables, f: Filters, wanted: Collection[str] | None = None) -> dict[str, DataFrame]:
+    return _panels(housing.PANELS, wanted, f.housing(t.housing()))
 
 
-def combined_panels(t: Tables, f: Filters) -> dict[str, DataFrame]:
+def dob_panels(t: Tables, f: Filters, wanted: Collection[str] | None = None) -> dict[str, DataFrame]:
+    return _panels(dob.PANELS, wanted, f.dob(t.dob()))
+
+
+def combined_panels(t: Tables, f: Filters, wanted: Collection[str] | None = None) -> dict[str, DataFrame]:
     """Cross-agency panels; the filter set is accepted and ignored."""
-    return combined.panels(t)
+    return combined.panels(t, combined.PANEL_NAMES if wanted is None else wanted)
 
 
 # Panel names of each report, in the order they are written.
@@ -88,7 +90,7 @@ REPORT_PANELS = {
     "combined": combined.PANEL_NAMES,
 }
 
-REPORTS: dict[str, Callable[[Tables, Filters], dict[str, DataFrame]]] = {
+REPORTS: dict[str, Callable[..., dict[str, DataFrame]]] = {
     "overview": overview_panels,
     "parking": parking_panels,
     "housing": housing_panels,
@@ -147,9 +149,7 @@ def refresh_dashboard(spark: SparkSession, source: str, out: str, filters=None)
     done = {key for key, made_from in known.items() if made_from == inputs}
     todo = [((report, panel), df, f"{out}/{report}/{panel}")
             for report, build in REPORTS.items()
-            if any((report, p) not in done for p in REPORT_PANELS[report])
-            for panel, df in build(t, f).items()
-            if (report, panel) not in done]
+            for panel, df in build(t, f, [p for p in REPORT_PANELS[report] if (report, p) not in done]).items()]
 
     def record(key, rows, made_from):
         literal_rows(spark, [(rows, made_from)], ENTRY_SCHEMA).coalesce(1).write.mode("overwrite").json(

@@ -84,6 +84,18 @@ def test_refresh_resumes_after_a_stop(spark, sf0001, monkeypatch):
     assert clean == {(r[0], r[1]): r[2] for r in rows}
 
 
+def test_a_refresh_prepares_only_what_missing_panels_need(spark, sf0001, monkeypatch):
+    made = []
+    monkeypatch.setattr(reports.combined, "materialise", lambda df: made.append(df.columns) or df)
+    t = Tables(spark, sf0001)
+    assert list(reports.combined_panels(t, Filters(), ["geocoding"])) == ["geocoding"]
+    assert made == []
+    assert list(reports.combined_panels(t, Filters(), ["urban_distress", "slumlord_index"])) == [
+        "urban_distress", "slumlord_index"]
+    assert len(made) == 1
+    assert list(reports.parking_panels(t, Filters(), [])) == []
+
+
 def test_failed_panel_fails_the_report(spark, sf0001, monkeypatch):
     def boom(df, path, single_file=True):
         raise RuntimeError("panel failed")
