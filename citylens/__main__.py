@@ -13,13 +13,17 @@ import inspect
 
 from citylens.plans import (
     addresses,
+    ages,
     approx,
+    before_after,
     combined,
     dob,
+    history,
     housing,
     models,
     overview,
     parking,
+    places,
     quality,
     reports,
     slices,
@@ -30,7 +34,7 @@ from citylens.sources.sinks import write_panel
 from citylens.streaming import jobs as streams
 
 JOB_MODULES = (parking, housing, dob, overview, combined, addresses, quality, slices, approx,
-               models, load, streams)
+               models, ages, places, before_after, history, load, streams)
 
 
 def find_job(name: str):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from citylens.functions.columns import mean_half_up, percent_half_up
+from citylens.sources.sinks import materialise
 
 _WIDE = "decimal(38,0)"
 
@@ -79,11 +80,12 @@ def cumulative_counts(hist: DataFrame, group_cols: Sequence[str], value_col: str
     (group, value), so a hot group is spread over many tasks; each task ranks
     its own rows, and each (partition, group) then adds the counts of the
     same group in all earlier partitions, taken from a table with one row
-    per partition and group.
+    per partition and group.  The partitioned rows are stored, so both sides
+    see the same partitions even after an executor is lost.
     """
     g = list(group_cols)
-    ranged = (hist.repartitionByRange(*g, value_col)
-              .withColumn("_pid", F.spark_partition_id()))
+    ranged = materialise(hist.repartitionByRange(*g, value_col)
+                         .withColumn("_pid", F.spark_partition_id()))
     local = Window.partitionBy("_pid", *g).orderBy(value_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     ranked = ranged.withColumn("_local", F.sum(count_col).over(local))

@@ -1,5 +1,5 @@
-"""Address-level jobs: activity index, spelling variants, owner portfolios and
-owner networks.
+"""Address-level jobs: activity index, spelling variants, standard forms, owner
+portfolios and owner networks.
 
 Addresses are (normalised house number, normalised street) from rows where
 both parts are non-NULL; normalising strips U+0020 at both ends and
@@ -9,7 +9,7 @@ aggregation, so a hot address is combined inside each task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citylens.functions.columns import normalise
@@ -18,6 +18,10 @@ from citylens.plans.combined import FINE, addressed
 from citylens.schema import ADDRESS_COLUMNS, DOB_TABLE, HOUSING_TABLE, PARKING_TABLE
 from citylens.sources.tables import Tables
 
+#: Street suffixes that are written short, and their full words.
+SUFFIXES = {"AVE": "AVENUE", "ST": "STREET", "PL": "PLACE", "RD": "ROAD", "BLVD": "BOULEVARD", "LN": "LANE",
+            "CT": "COURT", "TER": "TERRACE", "DR": "DRIVE", "PKWY": "PARKWAY"}
+
 
 def activity_index(parking: DataFrame, housing: DataFrame, dob: DataFrame) -> DataFrame:
     """Every address of any table with per-agency counts and parking revenue."""
@@ -61,6 +65,38 @@ def spelling_variants(parking: DataFrame, housing: DataFrame, dob: DataFrame) ->
             .where(F.col("spellings") >= 2))
 
 
+def standard_text(c: str) -> Column:
+    """Upper-case words with one space between them, whatever white space was there."""
+    return F.upper(F.trim(F.regexp_replace(c, r"[ \t\n\r\u00A0]+", " ")))
+
+
+def standard_street(c: str) -> Column:
+    """``standard_text`` with suffixes written out; the first word is never one."""
+    full = F.create_map(*[F.lit(x) for pair in SUFFIXES.items() for x in pair])
+    return F.array_join(F.transform(F.split(standard_text(c), " "), lambda word, i: F.when(
+        i > 0, F.coalesce(F.try_element_at(full, word), word)).otherwise(word)), " ")
+
+
+def match_crosswalk(parking: DataFrame, housing: DataFrame, dob: DataFrame) -> DataFrame:
+    """Every written (house, street) form with its standard form.
+
+    Rows are counted per written form first, so texts are standardised once for
+    each form.  ``agencies`` counts the tables that hold the standard form.
+    """
+    agencies = ("parking", "housing", "dob")
+    raw = None
+    for name, df, table in zip(agencies, (parking, housing, dob), (PARKING_TABLE, HOUSING_TABLE, DOB_TABLE)):
+        hn, sn = ADDRESS_COLUMNS[table]
+        part = (df.where(F.col(hn).isNotNull() & F.col(sn).isNotNull())
+                .select(F.col(hn).alias("house"), F.col(sn).alias("street"), F.lit(name).alias("agency")))
+        raw = part if raw is None else raw.unionByName(part)
+    forms = (raw.groupBy("house", "street").agg(*[F.count_if(F.col("agency") == a).alias(a) for a in agencies])
+             .withColumns({"std_house": standard_text("house"), "std_street": standard_street("street")}))
+    same = Window.partitionBy("std_house", "std_street")
+    held = sum((F.max(a).over(same) > 0).cast("int") for a in agencies)
+    return forms.select("house", "street", "std_house", "std_street", *agencies, held.alias("agencies"))
+
+
 def _registrations(housing: DataFrame) -> DataFrame:
     reg = F.col("registrationid")
     return housing.where(reg.isNotNull() & (reg != "0"))
@@ -106,6 +142,11 @@ def address_spelling_variants(spark: SparkSession, source: str) -> DataFrame:
     return spelling_variants(t.parking(), t.housing(), t.dob())
 
 
+def address_match_crosswalk(spark: SparkSession, source: str) -> DataFrame:
+    t = Tables(spark, source)
+    return match_crosswalk(t.parking(), t.housing(), t.dob())
+
+
 def job_registration_portfolio(spark: SparkSession, source: str) -> DataFrame:
     return registration_portfolio(Tables(spark, source).housing())
 
@@ -151,6 +192,28 @@ SELECT upper(trim(h, ' ')) AS house, upper(trim(s, ' ')) AS street,
 FROM raw GROUP BY 1, 2 HAVING COUNT(DISTINCT (h, s)) >= 2
 """
 
+MATCH_CROSSWALK_SQL = r"""
+WITH raw AS (
+  SELECT house_number AS house, street_name AS street, 1 AS p, 0 AS h, 0 AS d FROM parking_violations
+  UNION ALL SELECT housenumber, streetname, 0, 1, 0 FROM housing_violations
+  UNION ALL SELECT house_number, street, 0, 0, 1 FROM dob_violations),
+forms AS (
+  SELECT house, street, upper(trim(regexp_replace(house, '[ \t\n\r\x{00A0}]+', ' ', 'g'), ' ')) AS std_house,
+         string_split(upper(trim(regexp_replace(street, '[ \t\n\r\x{00A0}]+', ' ', 'g'), ' ')), ' ') AS words,
+         SUM(p)::BIGINT AS parking, SUM(h)::BIGINT AS housing, SUM(d)::BIGINT AS dob
+  FROM raw WHERE house IS NOT NULL AND street IS NOT NULL GROUP BY house, street),
+spelled AS (
+  SELECT *, words[1] || list_aggregate(list_prepend('', list_transform(words[2:], lambda w: ' ' || CASE w
+    WHEN 'AVE' THEN 'AVENUE' WHEN 'ST' THEN 'STREET' WHEN 'PL' THEN 'PLACE' WHEN 'RD' THEN 'ROAD'
+    WHEN 'BLVD' THEN 'BOULEVARD' WHEN 'LN' THEN 'LANE' WHEN 'CT' THEN 'COURT' WHEN 'TER' THEN 'TERRACE'
+    WHEN 'DR' THEN 'DRIVE' WHEN 'PKWY' THEN 'PARKWAY' ELSE w END)), 'string_agg', '') AS std_street
+  FROM forms)
+SELECT house, street, std_house, std_street, parking, housing, dob,
+       CAST((MAX(parking) OVER same > 0)::INT + (MAX(housing) OVER same > 0)::INT
+            + (MAX(dob) OVER same > 0)::INT AS INTEGER) AS agencies
+FROM spelled WINDOW same AS (PARTITION BY std_house, std_street)
+"""
+
 REGISTRATION_PORTFOLIO_SQL = """
 SELECT registrationid AS "regId", COUNT(*) AS violations,
        COUNT(*) FILTER (WHERE class = 'C') AS class_c,

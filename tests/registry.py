@@ -1,6 +1,19 @@
 """Jobs of the library paired with the reference SQL that states their result."""
 
-from citylens.plans import addresses, combined, dob, housing, overview, parking, quality, slices
+from citylens.plans import (
+    addresses,
+    ages,
+    before_after,
+    combined,
+    dob,
+    history,
+    housing,
+    overview,
+    parking,
+    places,
+    quality,
+    slices,
+)
 from citylens.sources import load
 from citylens.streaming import jobs as streams
 
@@ -79,6 +92,15 @@ ORACLES = [
      slices.TOP_VIOLATIONS_BY_SLICE_SQL, False),
     ("dob_type_distribution_by_slice", slices.dob_type_distribution_by_slice,
      slices.TYPE_DISTRIBUTION_BY_SLICE_SQL, False),
+    ("address_match_crosswalk", addresses.address_match_crosswalk,
+     addresses.MATCH_CROSSWALK_SQL, False),
+    ("housing_open_violation_age", ages.housing_open_violation_age,
+     ages.HOUSING_OPEN_AGE_SQL, False),
+    ("dob_open_lag_by_borough", ages.dob_open_lag_by_borough, ages.DOB_OPEN_LAG_SQL, False),
+    ("housing_change_after_construction", before_after.housing_change_after_construction,
+     before_after.HOUSING_CHANGE_SQL, False),
+    ("map_layer_tiles", places.map_layer_tiles, places.MAP_TILES_SQL, False),
+    ("violation_history", history.violation_history, history.HISTORY_SQL, False),
     ("violation_source_load", load.violation_source_load, load.SOURCE_LOAD_PROFILE_SQL, False),
 ]
 
