@@ -26,7 +26,8 @@ def drop_poor(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """The document with the smallest id of each group of near copies.
 
-    Documents without an id stay; of equal rows, one does.
+    Documents without an id stay; of equal rows, one does.  Rows that share an
+    id go or stay together.
     """
     later = near_copies(docs).where("doc_id != class_id").select("doc_id").distinct()
     return docs.join(later, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
@@ -42,10 +43,14 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, source: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Documents as often as the mix of sources uses them."""
+    """Documents as often as the mix of sources uses them.
+
+    Rows that share an id, or have none, are used equally often.
+    """
     weighted = with_quality_weight(docs.select("doc_id", "source", "text"), read_table(spark, source, "labels"))
-    copies = mix_sources(weighted).groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    return (docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    copies = (mix_sources(weighted).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
+              .where("_copies > 0"))
+    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
             .select(*docs.columns))
 
 
