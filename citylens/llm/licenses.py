@@ -6,6 +6,9 @@ identifiers found, in reading order, are matched against rules: sequences of
 identifiers that name a licence.  Rules apply in order, and a sentence that one
 rule has used is not used again, so a full licence header does not also count
 as its short form.  Only built-in Spark functions run.
+
+Licences are often wrapped at a fixed width, so a long line that goes on in
+lower case is joined with the next before the text is cut.
 """
 
 from __future__ import annotations
@@ -29,26 +32,81 @@ SENTENCES = {
     "licensed under cc by 4 0": "cc-by-short",
     "licensed under cc by sa 4 0": "cc-by-sa-short",
     "licensed under the bsd 3 clause license": "bsd3-short",
+    "licensed under the bsd 2 clause license": "bsd2-short",
+    "licensed under the isc license": "isc-short",
+    "licensed under the mozilla public license version 2 0": "mpl2-short",
+    "licensed under the gnu general public license version 2": "gpl2-short",
+    "licensed under the gnu lesser general public license version 3": "lgpl3-short",
+    "licensed under the gnu affero general public license version 3": "agpl3-short",
+    "this work is licensed under a creative commons attribution 4 0 international license": "cc-by-short",
+    "this work is licensed under a creative commons attribution sharealike 4 0 international license":
+        "cc-by-sa-short",
+    "this work is licensed under a creative commons attribution noncommercial 4 0 international license":
+        "cc-by-nc-short",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "spdx license identifier apache 2 0": "apache-short",
+    "spdx license identifier mit": "mit-short",
+    "spdx license identifier bsd 2 clause": "bsd2-short",
+    "spdx license identifier bsd 3 clause": "bsd3-short",
+    "spdx license identifier isc": "isc-short",
+    "spdx license identifier mpl 2 0": "mpl2-short",
+    "spdx license identifier gpl 2 0 only": "gpl2-short",
+    "spdx license identifier gpl 3 0 only": "gpl3-short",
+    "spdx license identifier lgpl 3 0 only": "lgpl3-short",
+    "spdx license identifier agpl 3 0 only": "agpl3-short",
+    "licensed under the apache license version 2 0 the license you may not use this file except in "
+    "compliance with the license": "apache-header",
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and "
+    "associated documentation files the software to deal in the software without restriction including "
+    "without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies "
+    "of the software and to permit persons to whom the software is furnished to do so subject to the following "
+    "conditions": "mit-grant",
+    "the above copyright notice and this permission notice shall be included in all copies or substantial "
+    "portions of the software": "mit-notice",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+    "granted provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
+    "redistribution and use in source and binary forms with or without modification are permitted provided that "
+    "the following conditions are met": "bsd-grant",
+    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission": "bsd-names",
+    "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl2-short",
     "all rights reserved": "reserved",
 }
 
 #: Licences in the order in which they are tried, each with its sentences.
 RULES = (
+    ("Apache-2.0", ("apache-header",)),
     ("Apache-2.0", ("apache-grant", "apache-compliance")),
     ("Apache-2.0", ("apache-short", "apache-compliance")),
     ("Apache-2.0", ("apache-short",)),
     ("Apache-2.0", ("apache-grant",)),
+    ("BSD-3-Clause", ("reserved", "bsd-grant", "bsd-names")),
+    ("BSD-3-Clause", ("bsd-grant", "bsd-names")),
+    ("BSD-2-Clause", ("reserved", "bsd-grant")),
+    ("BSD-2-Clause", ("bsd-grant",)),
     ("BSD-3-Clause", ("reserved", "bsd3-short")),
     ("BSD-3-Clause", ("bsd3-short",)),
+    ("BSD-2-Clause", ("bsd2-short",)),
+    ("MIT", ("mit-grant", "mit-notice")),
+    ("MIT", ("mit-grant",)),
     ("MIT", ("mit-short",)),
+    ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-short",)),
+    ("MPL-2.0", ("mpl2-short",)),
+    ("AGPL-3.0", ("agpl3-short",)),
+    ("LGPL-3.0", ("lgpl3-short",)),
     ("GPL-3.0", ("gpl3-short",)),
+    ("GPL-2.0", ("gpl2-short",)),
+    ("Unlicense", ("unlicense",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-short",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-short",)),
     ("CC-BY-4.0", ("cc-by-short",)),
     ("proprietary", ("reserved",)),
 )
 
-_ENDS = r"(?<=[.!?])[\s ]+|[\r\n]+"
+_ENDS = r"(?<=[.!?])[\s\u00A0]+|[\r\n]+"
+# A line break after 50 characters without a full stop, before a small letter.
+_WRAPPED = r"\r?\n(?<=[^.!?\r\n]{49}[^.!?:\r\n]\r?\n)(?=[ \t#*/]*[a-z(])"
 
 
 def _normal(sentence: Column) -> Column:
@@ -59,12 +117,12 @@ def _known_sentences(text: Column, sentences: dict[str, str]) -> Column:
     """Identifiers of the licence sentences of a text, in reading order."""
     table = F.create_map(*[F.lit(x) for pair in sentences.items() for x in pair])
     shortest, longest = min(map(len, sentences)), 2 * max(map(len, sentences))
-    near = F.filter(F.split(text, _ENDS), lambda s: F.length(s).between(shortest, longest))
+    pieces = F.split(F.regexp_replace(text, _WRAPPED, " "), _ENDS)
+    near = F.filter(pieces, lambda s: F.length(s).between(shortest, longest))
     return F.filter(F.transform(near, lambda s: F.try_element_at(table, _normal(s))),
                     lambda x: x.isNotNull())
 
 
-
 def recognise_licenses(docs: DataFrame, sentences: dict[str, str] = SENTENCES,
                        rules: tuple = RULES) -> DataFrame:
     """Return (doc_id, sentence_ids, licenses) for each row of ``docs``.

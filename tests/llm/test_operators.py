@@ -158,9 +158,14 @@ def test_licenses(spark):
     rows = [(1, "Some text.\nReleased under the MIT License.\nMore."), (2, None), (3, ""),
             (4, "Licensed under the Apache License, Version 2.0 (the \"License\"); "
                 "You may not use this file except in compliance with the License. All rights reserved."),
-            (5, "It mentions an MIT license in passing.")]
+            (5, "It mentions an MIT license in passing."),
+            (6, "Copyright 2020 A. Nobody. All rights reserved.\n\nRedistribution and use in source and binary forms, with "
+                "or without\nmodification, are permitted provided that the following conditions are met:\n1. One."),
+            (7, "SPDX-License-Identifier: MIT"),
+            (8, "This line has well over fifty characters but no full stop at all\nReleased under the MIT License.")]
     got = {r.doc_id: r.licenses for r in recognise_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got[1] == ["MIT"] and got[2] == got[3] == got[5] == [] and "proprietary" in got[4]
+    assert got[6] == ["BSD-2-Clause"] and got[7] == got[8] == ["MIT"] and got[4][0] == "Apache-2.0"
 
 
 def test_warc_is_read_once_whatever_the_ranges(spark):
