@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from citylens.llm.tables import read_table
 from citylens.llm.words import mix, word_chunks
@@ -242,6 +243,19 @@ def score_quality(docs: DataFrame, models: list[tuple]) -> DataFrame:
         run, "doc_id long, quality double, toxicity double, keep boolean")
 
 
+def with_quality(docs: DataFrame, models: list[tuple], name: str = "weight") -> DataFrame:
+    """Add column ``name``: the probability, in thousandths, that a document is not of low quality."""
+    small = _sparse(models)
+
+    def run(batches):
+        full = _dense(small)
+        for batch in batches:
+            good = np.round(1 - _scores(batch, full)[0], 3)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(good)], [*batch.schema.names, name])
+
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(name, DoubleType())]))
+
+
 def keep_good(docs: DataFrame, models: list[tuple]) -> DataFrame:
     """The rows of ``docs`` that ``score_quality`` keeps, with all their columns."""
     small = _sparse(models)

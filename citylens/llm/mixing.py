@@ -18,11 +18,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from citylens.llm.cotraining import fit_quality, with_quality
 from citylens.llm.tables import read_table
 from citylens.sources.sinks import materialise
 
 #: Bins of the keys of one source.
 KEY_BINS = 1024
+#: Keys of documents with about these weights are spread over equal shares of the bins.
+SPREAD = (1.0, 0.1, 0.01, 0.001)
 WORD = "[^\\x20\\x09-\\x0D]+"
 
 
@@ -73,9 +76,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
     """
     weight = F.greatest(F.coalesce("weight", F.lit(1.0)), F.lit(1e-6)) if "weight" in docs.columns else F.lit(1.0)
     uniform = (F.pmod(F.xxhash64("doc_id", "source", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    share = sum(1 - F.exp(-F.col("_key") * w) for w in SPREAD) / len(SPREAD)
     sized = materialise(docs.select(
         "doc_id", "source", word_count("text").alias("size"), (-F.log(uniform) / weight).alias("_key"))
-        .withColumn("_bin", F.least(F.floor((1 - F.exp(-F.col("_key"))) * KEY_BINS), F.lit(KEY_BINS - 1))))
+        .withColumn("_bin", F.least(F.floor(share * KEY_BINS), F.lit(KEY_BINS - 1))))
     bins = sized.groupBy("source", "_bin").agg(F.sum("size").alias("_words"))
     earlier = Window.partitionBy("source").orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     offsets = bins.withColumn("_offset", F.coalesce(F.sum("_words").over(earlier), F.lit(0)))
@@ -103,6 +107,10 @@ def with_quality_weight(docs: DataFrame, labels: DataFrame, poor: float = 0.25)
 
 
 def source_mix_job(spark: SparkSession, source: str) -> DataFrame:
-    """How many words of each document a mix of all sources takes."""
-    docs = read_table(spark, source, "documents").select("doc_id", "source", "text")
-    return mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken", "copies")
+    """How many words of each document a mix of all sources takes, good documents first.
+
+    The weights are a classifier's, so documents without labels have one too.
+    """
+    docs = read_table(spark, source, "documents")
+    weighted = with_quality(docs, fit_quality(docs, read_table(spark, source, "labels")))
+    return mix_sources(weighted).select("doc_id", "size", "source_size", "target", "taken", "copies")
