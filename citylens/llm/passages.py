@@ -84,8 +84,12 @@ def _plain(text: str | None) -> str:
     return (b" " + b" ".join((text or "").encode().split()) + b" ").decode()
 
 
-def _automaton(texts: dict[int, str], phrases: pa.Table, phrase: int):
-    """All given phrases, each read from a document known to hold it."""
+def _automaton(texts: dict[int, set[str]], phrases: pa.Table, phrase: int):
+    """All given phrases, each read from a document known to hold it.
+
+    Where several texts have the document's id, the same place is read in each;
+    a phrase too many only gives more windows to compare.
+    """
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
     order = np.argsort(np.asarray(phrases["doc_id"]), kind="stable")
     ids = np.asarray(phrases["doc_id"])[order].tolist()
@@ -93,8 +97,10 @@ def _automaton(texts: dict[int, str], phrases: pa.Table, phrase: int):
     held, words = None, []
     for doc, place in zip(ids, places):
         if doc != held:
-            held, words = doc, texts[doc].split(" ")[1:-1]
-        automaton.add_word(" " + " ".join(words[place:place + phrase]) + " ")
+            held, words = doc, [text.split(" ")[1:-1] for text in texts[doc]]
+        for own in words:
+            if place + phrase <= len(own):
+                automaton.add_word(" " + " ".join(own[place:place + phrase]) + " ")
     automaton.make_automaton()
     return automaton
 
@@ -124,13 +130,15 @@ def _locate(window: int, phrase: int):
         if phrases.num_rows and docs.num_rows:
             wanted = set(np.unique(np.asarray(phrases["doc_id"])).tolist())
             ids = np.asarray(docs["doc_id"])
-            texts = {d: _plain(docs["text"][i].as_py()) for i, d in enumerate(ids.tolist())
-                     if d in wanted}
+            plain = {i: _plain(docs["text"][i].as_py()) for i, d in enumerate(ids.tolist()) if d in wanted}
+            texts = {}
+            for i, text in plain.items():
+                texts.setdefault(int(ids[i]), set()).add(text)
             automaton = _automaton(texts, phrases, phrase)
             for first, words in word_chunks(docs["text"]):
                 begin = np.searchsorted(words.row, np.arange(len(words.bounds)))
                 starts = [begin[r] + _found_starts(
-                    automaton, texts.get(int(ids[first + r])) or _plain(docs["text"][first + r].as_py()),
+                    automaton, plain.get(first + r) or _plain(docs["text"][first + r].as_py()),
                     int(begin[r + 1] - begin[r]), window, phrase)
                     for r in range(len(words.bounds) - 1) if begin[r + 1] - begin[r] >= window]
                 if starts and len(starts := np.concatenate(starts)):
@@ -209,16 +217,18 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, phrase: int = 8,
     null or empty text has no words and gives an empty text.  Texts shorter
     than the window keep all words.  Rows with equal ids count as one document,
     none earlier than the others, and keep their common passages.  Rows without
-    an id come last in order (all as one document).  An empty table gives an
-    empty result.
+    an id are documents of their own, in the order of a hash of their text, after
+    all ids below 2**62; equal ones count as one.  An empty table gives an empty
+    result.
     """
     if phrase > window:
         raise ValueError("a phrase cannot be longer than the window")
     shards = max(1, -(-docs.count() // shard_docs))
-    largest = F.lit((1 << 63) - 1)
+    unnamed = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
     carried = F.struct("doc_id", *carry).alias("row")
-    rows = docs.select(F.coalesce("doc_id", largest).cast("long").alias("doc_id"), "text", carried,
-                       F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard"))
+    key = F.coalesce(F.col("doc_id").cast("long"), unnamed)
+    rows = docs.select(key.alias("doc_id"), "text", carried,
+                       F.pmod(F.xxhash64(key), F.lit(shards)).cast("int").alias("shard"))
     holders = (rows.drop("row").mapInArrow(_emit_phrases(window, phrase), _PHRASES)
                .groupBy("phrase", "shard")
                .agg(F.min(F.struct("doc_id", "place")).alias("held"), F.max("doc_id").alias("last")))
@@ -236,7 +246,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, phrase: int = 8,
             .select("shard", "h1", "h2", F.col("_first").alias("first_doc")))
     kept = by_shard.cogroup(seen.groupBy("shard")).applyInArrow(
         _remove(window), f"{_KEPT}, row {rows.schema['row'].dataType.simpleString()}")
-    return kept.withColumn("doc_id", F.nullif("doc_id", largest))
+    return kept.withColumn("doc_id", F.col("row.doc_id").cast("long"))
 
 
 def first_passages_job(spark: SparkSession, source: str) -> DataFrame:
