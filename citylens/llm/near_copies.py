@@ -21,7 +21,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citylens.llm.tables import read_table
@@ -35,7 +35,7 @@ RECALL = 0.999
 #: Classes that one task compares with each other.
 BLOCK = 1024
 
-_SIGNED = "doc_id long, set long, size int, nodes array<long>"
+_SIGNED = "doc_id long, text_key long, set long, size int, nodes array<long>"
 _LINKED = "set long, links long, root long"
 
 
@@ -96,7 +96,7 @@ def _sign(k: int, trees: int, depth: int):
                             node = mix(node * np.uint64(0x9E3779B97F4A7C15) + least + np.uint64(1))
                         nodes[held, tree] = node
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": ids[first:first + n], "set": keys,
+                    "doc_id": ids[first:first + n], "text_key": batch["text_key"][first:first + n], "set": keys,
                     "size": size.astype(np.int32),
                     "nodes": pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * trees, to_long(nodes.ravel()))})
     return run
@@ -141,7 +141,7 @@ def _verify(k: int, threshold: float):
         if low != high:
             alike &= block[:, None] != block
         alike &= ~(visitor[:, None] & visitor)
-        right = np.concatenate(keys) == sets  # another text may have had the same id
+        right = np.concatenate(keys) == sets  # two texts may have the same key
         alike &= right[:, None] & right
         np.fill_diagonal(alike, False)
         links = alike @ np.asarray(group["copies"]).astype(np.float64)
@@ -179,46 +179,68 @@ def _placed(members: DataFrame, threshold: float) -> DataFrame:
                                F.struct((F.col("bin") - 1).alias("bin"), F.lit(True).alias("visitor"))))
     block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     return (sized.withColumn("_place", places)
-            .select("set", "component", "copies", "holder", "_place.bin", "_place.visitor")
+            .select("set", "component", "copies", "text_key", "_place.bin", "_place.visitor")
             .join(around, ["component", "bin"]).withColumn("block", block)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
             .drop("other", "blocks"))
 
 
-def near_copies(docs: DataFrame, threshold: float = 0.8, k: int = 5) -> DataFrame:
-    """Return (doc_id, class_id, links) for each row of ``docs``.
+def _row() -> Column:
+    """A row's place in the order of documents: by id, those without one last, then by text."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), "text_key")
 
-    ``docs`` needs doc_id and text; other columns are ignored.  Two documents
-    are linked if the Jaccard similarity of their sets of ``k``-word runs is at
-    least ``threshold``; a text with fewer words has one run, of all of them.
-    ``links`` counts a document's linked documents, and ``class_id`` is the
-    smallest id among those it is linked to directly or through others, itself
-    included.  All null, empty and blank texts are copies of each other, as are
-    repeated rows.  Rows without an id count as documents; a group of only such
-    rows has a null class.  An empty table gives an empty result.
-    """
+
+def text_key() -> Column:
+    return F.xxhash64("text")
+
+
+def _grouped(docs: DataFrame, threshold: float, k: int) -> DataFrame:
+    """(doc_id, text_key, class_id, links, is_first) for each row; equal rows are first together."""
     depth = prefix_length(threshold)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), "text")
     signed = materialise(rows.mapInArrow(_sign(k, TREES, depth), _SIGNED))
     classes = materialise(signed.groupBy("set", "size").agg(
-        F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("holder"), F.first("nodes").alias("nodes")))
+        F.count(F.lit(1)).alias("copies"), F.min(_row()).alias("first"), F.first("nodes").alias("nodes")))
     below = classes.where(F.col("size") > 0).select("set", F.explode("nodes").alias("node"))
     met = below.groupBy("node").agg(F.min("set").alias("hub"), F.max("set").alias("_last")).where(F.col("hub") < F.col("_last"))
     meetings = materialise(below.join(met, "node").select("set", "hub").distinct())
     groups = connected_components(meetings.select("set"), meetings, "set", ["hub"])
-    members = classes.drop("nodes").join(groups, "set")
-    texts = rows.withColumnRenamed("doc_id", "holder")
-    placed = _placed(members, threshold).join(texts, "holder")
+    members = classes.withColumn("text_key", F.col("first.text_key")).drop("nodes", "first").join(groups, "set")
+    texts = rows.groupBy("text_key").agg(F.first("text").alias("text"))
+    placed = _placed(members, threshold).join(texts, "text_key")
     found = materialise(placed.groupBy("component", "bin", "low", "high").applyInArrow(_verify(k, threshold), _LINKED))
     final = connected_components(found.select("set"), found.select("set", "root"), "set", ["root"])
     links = found.groupBy("set").agg(F.sum("links").alias("links"))
     named = classes.drop("nodes").join(final.join(links, "set"), "set", "left").withColumn(
         "component", F.coalesce("component", "set"))
-    heads = named.groupBy("component").agg(F.min("holder").alias("class_id"))
+    heads = named.groupBy("component").agg(F.min("first").alias("head"))
     result = named.join(heads, "component").select(
-        "set", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
-    return signed.select("doc_id", "set").join(result, "set").select("doc_id", "class_id", "links")
+        "set", "head", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
+    return signed.select("doc_id", "text_key", "set").join(result, "set").select(
+        "doc_id", "text_key", F.when(~F.col("head.unnamed"), F.col("head.id")).alias("class_id"), "links", (_row() == F.col("head")).alias("is_first"))
+
+
+def near_copies(docs: DataFrame, threshold: float = 0.8, k: int = 5) -> DataFrame:
+    """Return (doc_id, class_id, links) for each row of ``docs``.
+
+    ``docs`` needs doc_id and text; other columns are ignored.  Two documents
+    are linked if the Jaccard similarity of their sets of ``k``-word runs is at
+    least ``threshold``; a text with fewer words has one run, of all of them.
+    ``links`` counts a document's linked documents, and ``class_id`` is the
+    smallest id among those it is linked to directly or through others, itself
+    included.  All null, empty and blank texts are copies of each other, as are
+    repeated rows.  Rows without an id count as documents; a group of only such
+    rows has a null class.  An empty table gives an empty result.
+    """
+    return _grouped(docs, threshold, k).select("doc_id", "class_id", "links")
+
+
+def without_near_copies(docs: DataFrame, threshold: float = 0.8, k: int = 5) -> DataFrame:
+    """One row of each group of near copies: that with the smallest id, or without any id one of its rows."""
+    first = _grouped(docs, threshold, k).where("is_first").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key"))
+    return docs.join(first, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def near_copies_job(spark: SparkSession, source: str) -> DataFrame:
