@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citylens.llm.mixing import mix_sources, with_quality_weight
-from citylens.llm.near_copies import near_copies
+from citylens.llm.near_copies import without_near_copies
 from citylens.llm.packing import pack_documents, tokenizer_path
 from citylens.llm.passages import remove_repeated_passages
 from citylens.llm.cotraining import fit_quality, keep_good
@@ -24,13 +24,8 @@ def drop_poor(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies.
-
-    Documents without an id stay; of equal rows, one does.  Rows that share an
-    id go or stay together.
-    """
-    later = near_copies(docs).where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    """One document of each group of near copies, that with the smallest id."""
+    return without_near_copies(docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
