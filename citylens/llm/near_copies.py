@@ -1,12 +1,11 @@
-"""Join documents whose sets of word runs are alike, by a MinHash forest.
+"""Join documents whose sets of word runs are alike, found by MinHash bands.
 
 A document is the set of its runs of five words.  Equal sets are one class from
 the start, so exact copies cost one row each and nothing more.
 
-1. Forest.  Each class has a signature of least hashes for each tree.  Sorted,
-   the signatures of a tree form a trie, and classes below one node share a
-   prefix.  Matching starts with the longest prefixes and shortens them until a
-   pair right at the threshold meets in some tree with the target recall.
+1. Bands.  Each class has the least hashes of its set in each of 20 bands.  All
+   bands have the same length, the longest with which a pair right at the
+   threshold agrees in some band with the target recall.
 2. Groups.  Classes that meet anywhere, directly or through others, form a
    group (connected components over shared nodes; no pair is written out).
 3. Verification.  Inside a group, the sets' exact Jaccard similarities decide.
