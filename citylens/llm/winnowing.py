@@ -5,6 +5,10 @@ its least hash, the rightmost of equal ones.  Two texts that share at least
 k + 2**levels - 1 words in a row therefore share a hash.  A kept run is one
 number: its hash above its position counted down, so that the least number is
 the least hash and, of equal ones, the rightmost.
+
+Scripts written without spaces and words of over 32 characters (minified code,
+encoded data) are cut into single characters, each a word of its own, so that an
+edit changes only the runs around it.
 """
 
 from __future__ import annotations
@@ -14,6 +18,16 @@ from pyspark.sql import functions as F
 
 _POSITION = (1 << 31) - 1
 _SPACES = " \t\n\v\f\r"
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
+_SOLID = r"[^\x20\x09-\x0D]"
+# A character that starts a long word, or follows one that was just cut off.
+_LONG = rf"(?:(?<!{_SOLID})(?={_SOLID}{{33}})|\G(?<={_SOLID})){_SOLID}"
+
+
+def _cut(text: Column) -> Column:
+    """The text with spaces around each character that is a word of its own."""
+    apart = F.regexp_replace(F.regexp_replace(text, _UNSPACED, " $0 "), _LONG, "$0 ")
+    return F.when(text.rlike(rf"{_SOLID}{{33}}|{_UNSPACED}"), apart).otherwise(text)
 
 
 def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint",
@@ -26,7 +40,7 @@ def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerpri
     whatever white space stands between their words.
     """
     words, runs = f"_{name}_words", f"_{name}_runs"
-    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(_SPACES))
+    trimmed = F.btrim(_cut(F.coalesce(text, F.lit(""))), F.lit(_SPACES))
     out = docs.withColumn(words, F.transform(F.split(trimmed, "[\\x20\\x09-\\x0D]+"), lambda x: F.xxhash64(x)))
 
     def run(word: Column, i: Column) -> Column:
