@@ -98,6 +98,24 @@ def cumulative_counts(hist: DataFrame, group_cols: Sequence[str], value_col: str
             .drop("_pid", "_local", "_offset"))
 
 
+def latest_before(rows: DataFrame, group_cols: Sequence[str], order_col: str, value_col: str) -> DataFrame:
+    """Add ``_latest``: the greatest value so far within each group, in order; nulls are passed over.
+
+    With values that begin with their own place in the order, this is an as-of
+    join without row pairs.  As in ``cumulative_counts``, rows are partitioned by
+    ranges of (group, order), and each partition takes over one value per group
+    from those before it, so a hot group is spread over many tasks.
+    """
+    g = list(group_cols)
+    ranged = materialise(rows.repartitionByRange(*g, order_col).withColumn("_pid", F.spark_partition_id()))
+    local = Window.partitionBy("_pid", *g).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    before = (ranged.groupBy("_pid", *g).agg(F.max(value_col).alias("_most"))
+              .select("_pid", *g, F.max("_most").over(earlier).alias("_before")))
+    return (ranged.withColumn("_latest", F.max(value_col).over(local)).join(before, ["_pid", *g])
+            .withColumn("_latest", F.greatest("_latest", "_before")).drop("_pid", "_before"))
+
+
 def histogram_stats(hist: DataFrame, group_cols: Sequence[str], value_col: str,
                     count_col: str = "n") -> DataFrame:
     """Exact statistics of a decimal measure from its per-group histogram.

@@ -61,7 +61,7 @@ def write_map_layers(tiles: DataFrame, folder: str) -> DataFrame:
     return tiles.sparkSession.read.schema(tiles.schema).parquet(folder).select(*tiles.columns)
 
 
-def _has_place() -> Column:
+def has_place() -> Column:
     """Coordinates on the globe; 0.0 stands for a missing one."""
     lat, lon = F.col("latitude"), F.col("longitude")
     return lat.between(-90, 90) & lon.between(-180, 180) & (lat != 0) & (lon != 0)
@@ -84,10 +84,10 @@ def construction_nearby(housing: DataFrame, dob: DataFrame, metres: float = 100.
     """
     reach = metres + 0.01  # room for rounding
     width = 2 * reach
-    homes = housing.where(_has_place()).select("latitude", "longitude").distinct().select(
+    homes = housing.where(has_place()).select("latitude", "longitude").distinct().select(
         F.col("latitude").alias("home_lat"), F.col("longitude").alias("home_lon"),
         *[F.floor(v / width).alias(k) for k, v in _in_space().items()])
-    sites = dob.where(_has_place()).groupBy("latitude", "longitude").agg(
+    sites = dob.where(has_place()).groupBy("latitude", "longitude").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("violation_status") == "Active").alias("n_active"))
     for axis, at in _in_space().items():
         sites = sites.withColumn(axis, F.explode(F.sequence(F.floor((at - reach) / width),
@@ -99,8 +99,8 @@ def construction_nearby(housing: DataFrame, dob: DataFrame, metres: float = 100.
              .withColumn("away", 2 * EARTH_METRES * F.asin(F.sqrt(F.least(half, F.lit(1.0)))))
              .where(F.col("away") <= metres).groupBy("home_lat", "home_lon")
              .agg(F.sum("n").alias("nearby"), F.sum("n_active").alias("active"), F.min("away").alias("nearest_m")))
-    placed = housing.select("violationid", F.when(_has_place(), F.col("latitude")).alias("home_lat"),
-                            F.when(_has_place(), F.col("longitude")).alias("home_lon"))
+    placed = housing.select("violationid", F.when(has_place(), F.col("latitude")).alias("home_lat"),
+                            F.when(has_place(), F.col("longitude")).alias("home_lon"))
 
     def count(name: str) -> Column:
         return F.when(F.col("home_lat").isNotNull(), F.coalesce(name, F.lit(0))).alias(name)

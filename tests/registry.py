@@ -7,15 +7,20 @@ from citylens.plans import (
     combined,
     dob,
     history,
+    hotspots,
     housing,
     overview,
     parking,
     places,
     quality,
+    recurrence,
+    rounds,
     slices,
+    ticket_sites,
 )
 from citylens.sources import load
 from citylens.streaming import jobs as streams
+from citylens.streaming import recent
 
 # (name, job(spark, source), reference SQL, row order is part of the result)
 ORACLES = [
@@ -101,9 +106,24 @@ ORACLES = [
      before_after.HOUSING_CHANGE_SQL, False),
     ("map_layer_tiles", places.map_layer_tiles, places.MAP_TILES_SQL, False),
     ("violation_history", history.violation_history, history.HISTORY_SQL, False),
+    ("housing_violation_recurrence", recurrence.housing_violation_recurrence, recurrence.RECURRENCE_SQL, False),
+    ("ticket_construction_state", ticket_sites.ticket_construction_state,
+     ticket_sites.CONSTRUCTION_STATE_SQL, False),
+    ("parking_enforcement_rounds", rounds.parking_enforcement_rounds, rounds.ENFORCEMENT_ROUNDS_SQL, False),
+    ("violation_hotspot_tiles", hotspots.violation_hotspot_tiles, hotspots.HOTSPOT_TILES_SQL, False),
     ("violation_source_load", load.violation_source_load, load.SOURCE_LOAD_PROFILE_SQL, False),
 ]
 
+#: Jobs that take a filter set.
+FILTERABLE = [o for o in ORACLES if o[0] in {
+    "parking_top_violations", "parking_fine_tiers", "parking_borough_share", "parking_top_makes", "parking_time_of_day",
+    "parking_avg_fine_by_borough", "parking_fine_sensitivity", "parking_vehicle_year_trend",
+    "parking_precinct_fine_profile", "parking_weekday_hour_profile", "housing_class_distribution",
+    "housing_borough_share", "housing_top_statuses", "housing_repeat_buildings", "housing_top_zips",
+    "housing_borough_class_mix", "housing_rent_impairing", "housing_class_c_zips", "housing_borough_category",
+    "housing_monthly_class_trend", "dob_borough_share", "dob_type_distribution", "dob_top_streets", "dob_borough_status",
+    "dob_lag_by_type", "dob_geo_clusters", "overview_totals", "overview_borough_volume"}]
+
 STREAM_ORACLES = [
     ("parking_ticket_stream_ingest", streams.ingest_tickets, streams.INGEST_SQL),
     ("stream_overview_totals", streams.overview_totals_stream, overview.TOTALS_SQL),
@@ -114,4 +134,7 @@ STREAM_ORACLES = [
     ("stream_daily_ticket_counts", streams.daily_ticket_counts_stream,
      streams.DAILY_TICKET_COUNTS_SQL),
     ("stream_street_profile", streams.street_profile_stream, combined.STREET_PROFILE_SQL),
+    ("stream_hazard_alerts", recent.hazard_alerts_stream, recent.HAZARD_ALERTS_SQL),
+    ("stream_housing_after_construction", recent.housing_after_construction_stream,
+     recent.HOUSING_AFTER_CONSTRUCTION_SQL),
 ]

@@ -9,7 +9,7 @@ import pytest
 from citylens.filters import Filters
 from citylens.testing import duckdb_rows, rows_match
 from tests.conftest import scale_dir
-from tests.registry import ORACLES
+from tests.registry import FILTERABLE
 
 FILTER_SETS = [
     {"borough": "Bronx", "period": "Morning"},
@@ -17,12 +17,6 @@ FILTER_SETS = [
     {"period": "Night", "class": "B", "status": "Waived - Pending Dismissal"},
 ]
 
-FILTERED_JOBS = [o for o in ORACLES
-                 if o[0].split("_")[0] in ("parking", "housing", "dob", "overview")
-                 and "slice" not in o[0] and o[0] not in ("parking_fine_rollup",
-                                                          "overview_totals_by_borough",
-                                                          "dob_safety_status_by_borough")]
-
 
 def sql_conditions(filters: dict) -> dict:
     f = Filters.of(filters)
@@ -42,7 +36,7 @@ def sql_conditions(filters: dict) -> dict:
 
 
 @pytest.mark.parametrize("filters", FILTER_SETS, ids=["bronx-morning", "si-c-active", "night"])
-@pytest.mark.parametrize("name,job,sql,ordered", FILTERED_JOBS, ids=[o[0] for o in FILTERED_JOBS])
+@pytest.mark.parametrize("name,job,sql,ordered", FILTERABLE, ids=[o[0] for o in FILTERABLE])
 def test_filtered_panel(spark, filters, name, job, sql, ordered):
     source = scale_dir("sf0.01")
     got = [tuple(r) for r in job(spark, source, filters).collect()]
