@@ -37,17 +37,20 @@ def misspelt_links(parking: DataFrame, housing: DataFrame, dob: DataFrame) -> Da
     held = (match_crosswalk(parking, housing, dob).groupBy(F.col("std_house").alias("house"), F.col("std_street").alias("street"))
             .agg(*[F.sum(a).alias(a) for a in AGENCIES])
             .withColumn("digits", F.regexp_replace("street", "[^0-9]", "")))
-    listed = held.withColumn("_cut", F.explode(_left_out("street"))).select("*", "_cut.*").drop("_cut")
+    listed = (held.withColumn("_cut", F.explode(_left_out("street"))).select("*", "_cut.*").drop("_cut")
+              .withColumn("key", F.xxhash64("house", "digits", "left")))  # one number sorts faster than three texts
     alone = listed.where(sum((F.col(a) > 0).cast("int") for a in AGENCIES) == 1)
     only = F.when(F.col("parking") > 0, "parking").when(F.col("housing") > 0, "housing").otherwise("dob")
-    alone = alone.select("house", "digits", "left", "street", "place", "taken", only.alias("agency"),
+    alone = alone.select("key", "house", "digits", "left", "street", "place", "taken", only.alias("agency"),
                          sum(F.col(a) for a in AGENCIES).alias("rows"))
-    others = listed.select("house", "digits", "left", F.col("street").alias("match"), F.col("place").alias("_place"),
+    others = listed.select("key", F.struct("house", "digits", "left").alias("_cut"), F.col("street").alias("match"), F.col("place").alias("_place"),
                            F.col("taken").alias("_taken"), *AGENCIES)
     elsewhere = sum(F.when(F.col("agency") == a, 0).otherwise(F.col(a)) for a in AGENCIES)
     place, other = F.col("place"), F.col("_place")
     one_error = ((place == 0) | (other == 0) | (place == other)
                  | (F.abs(place - other) == 1) & (F.col("taken") == F.col("_taken")))
-    return (alone.join(others, ["house", "digits", "left"]).where(one_error & (F.col("street") != F.col("match")))
+    # Both sides have a row for each character of each address, which no single machine should have to hold.
+    same = F.struct("house", "digits", "left") == F.col("_cut")
+    return (alone.join(others.hint("merge"), "key").where(one_error & same & (F.col("street") != F.col("match")))
             .select("house", "street", "agency", "match", "rows", elsewhere.alias("match_rows"))
             .where("match_rows > 0").distinct())

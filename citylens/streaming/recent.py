@@ -26,37 +26,35 @@ DAY = 86_400_000_000
 ALERT_DAYS, ALERT_COUNT = 30, 3
 SITE_DAYS = 90
 
-_MARKS = "mark_time array<long>, mark_id array<long>, mark_label array<string>"
-_STATE = f"{_MARKS}, time array<long>, id array<long>"
+_STATE = "marks array<struct<time:long,id:long,label:string>>, subjects array<struct<time:long,id:long>>"
 _FOUND = "place string, id long, time long, recent long, latest long, label string"
 
 
 def _look_back(reach: int):
     """Update a stretch with new records; return its subjects that these change."""
     def run(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        new = pd.concat(batches)
-        old = state.get if state.exists else ([],) * 5
-        marks = pd.DataFrame(dict(zip(("time", "id", "label"), map(list, old[:3]))))
-        subjects = pd.DataFrame({"time": list(old[3]), "id": list(old[4])})
-        new_marks, new_subjects = new[new["is_mark"]], new[new["is_subject"]]
-        marks = pd.concat([marks, new_marks[["time", "id", "label"]]]).astype({"time": "int64", "id": "int64"})
-        marks = marks.sort_values(["time", "id"], ignore_index=True)
-        subjects = pd.concat([subjects.assign(new=False), new_subjects[["time", "id"]].assign(new=True)]).astype(
-            {"time": "int64", "id": "int64", "new": bool})
-        labels = marks["label"].astype(object).where(marks["label"].notna(), None)
-        state.update((marks["time"].tolist(), marks["id"].tolist(), labels.tolist(),
-                      subjects["time"].tolist(), subjects["id"].tolist()))
-        # A new mark changes the subjects from its own time until it is out of reach.
-        times, late = marks["time"].to_numpy(), np.sort(new_marks["time"].to_numpy(dtype="int64"))
-        at = subjects["time"].to_numpy()
-        touched = np.searchsorted(late, at, "right") > np.searchsorted(late, at - reach, "right")
-        out = subjects[touched | subjects["new"].to_numpy()]
-        at = out["time"].to_numpy()
+        # Plain arrays: there are many small groups, for which DataFrames cost more than the work.
+        marks, subjects = map(list, state.get) if state.exists else ([], [])
+        late, fresh = [], len(subjects)
+        for new in batches:
+            rows = list(zip(*(new[c].tolist() for c in ("time", "id", "label", "is_mark", "is_subject"))))
+            late += [(time, number, label) for time, number, label, is_mark, _ in rows if is_mark]
+            subjects += [(time, number) for time, number, *_, is_subject in rows if is_subject]
+        marks = sorted([*map(tuple, marks), *late], key=lambda m: m[:2])
+        state.update((marks, subjects))
+        if not marks or not subjects:
+            return
+        times, at = np.array([m[0] for m in marks]), np.array([s[0] for s in subjects])
         last = np.searchsorted(times, at, "right")
         recent = last - np.searchsorted(times, at - reach, "right")
-        found, last = recent > 0, last[recent > 0] - 1
-        yield pd.DataFrame({"place": key[0], "id": out["id"].to_numpy()[found], "time": at[found], "recent": recent[found],
-                            "latest": marks["id"].to_numpy()[last], "label": labels.to_numpy()[last]})
+        # A new mark changes the subjects from its own time until it is out of reach.
+        late = np.sort(np.array([m[0] for m in late], np.int64))
+        touched = np.searchsorted(late, at, "right") > np.searchsorted(late, at - reach, "right")
+        touched[fresh:] = True
+        out = [(key[0], subjects[i][1], subjects[i][0], recent[i], *marks[last[i] - 1][1:])
+               for i in np.flatnonzero(touched & (recent > 0)).tolist()]
+        if out:
+            yield pd.DataFrame(out, columns=["place", "id", "time", "recent", "latest", "label"])
     return run
 
 
