@@ -110,7 +110,7 @@ def _shared_counts(rows: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
     feature = np.repeat(np.arange(len(change)), held)
     common = np.repeat(held > 1, held)
     rows, feature = rows[common], np.unique(feature[common], return_inverse=True)[1]
-    shared, width = np.zeros((n, n), np.float32), 4096
+    shared, width = np.zeros((n, n), np.float32), 1024
     for low in range(0, int(feature.max(initial=-1)) + 1, width):
         part = slice(*np.searchsorted(feature, [low, low + width]))
         here = np.unique(rows[part])
@@ -132,8 +132,11 @@ def _verify(k: int, threshold: float):
         rows, hashes = map(np.concatenate, zip(*runs))
         sets, size = np.asarray(group["set"]), np.concatenate(size).astype(np.float32)
         n = len(sets)
-        shared = _shared_counts(rows, hashes, n)
-        alike = shared >= threshold * (size[:, None] + size - shared) - 1e-3
+        alike = _shared_counts(rows, hashes, n)
+        parts = [slice(a, a + 128) for a in range(0, n, 128)]  # whole matrices of wider numbers would fill the memory
+        for part in parts:
+            alike[part] = alike[part] >= threshold * (size[part, None] + size - alike[part]) - 1e-3
+        alike = alike.astype(bool)
         # A pair counts where its blocks meet, and in the size class of its smaller set.
         block, visitor = np.asarray(group["block"]), np.asarray(group["visitor"])
         low, high = group["low"][0].as_py(), group["high"][0].as_py()
@@ -143,14 +146,14 @@ def _verify(k: int, threshold: float):
         right = np.concatenate(keys) == sets  # two texts may have the same key
         alike &= right[:, None] & right
         np.fill_diagonal(alike, False)
-        links = alike @ np.asarray(group["copies"]).astype(np.float64)
-        root, a_b = np.arange(n), np.nonzero(alike)
+        copies = np.asarray(group["copies"]).astype(np.float64)
+        links = np.concatenate([alike[part] @ copies for part in parts])
         order = np.argsort(sets, kind="stable")
         rank = np.empty(n, np.int64)
-        rank[order] = root
+        rank[order] = np.arange(n)
         while True:
-            least = rank.copy()
-            np.minimum.at(least, a_b[0], rank[a_b[1]])
+            least = np.concatenate([np.where(alike[part], rank, n).min(axis=1) for part in parts])
+            least = np.minimum(least, rank)
             if (least == rank).all():
                 break
             rank = least

@@ -27,7 +27,7 @@ from citylens.sources.sinks import materialise
 
 SEQUENCE_TOKENS = 2048
 #: Words whose tokens a worker remembers before it starts anew.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 200_000
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 # How byte-level vocabularies of this kind cut a text before they look up its parts.

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text bytes handled at once; one longer document is handled by itself.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASES = (0xD1342543DE82EF95, 0xAF251AF3B0F025B5)
@@ -24,12 +24,14 @@ _powers: dict[int, np.ndarray] = {}
 
 
 def _power_table(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**n modulo 2**64, kept for the next call."""
+    """base**0 .. base**n modulo 2**64, kept for the next call unless a long text needed it."""
     table = _powers.get(base)
     if table is None or len(table) <= n:
-        steps = np.full(max(n + 1, CHUNK_BYTES + 1), base, dtype=np.uint64)
+        steps = np.full(max(n, CHUNK_BYTES) + 1, base, dtype=np.uint64)
         steps[0] = 1
-        table = _powers[base] = np.cumprod(steps, dtype=np.uint64)
+        table = np.cumprod(steps, dtype=np.uint64)
+        if n <= CHUNK_BYTES:
+            _powers[base] = table
     return table
 
 
