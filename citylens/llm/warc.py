@@ -26,6 +26,8 @@ from citylens.llm.tables import read_table
 from citylens.sources.sinks import scratch_folder
 
 SPLIT_BYTES = 32 << 20
+#: Tasks that read archives; beyond that each reads several ranges.
+READ_TASKS = 100_000
 _READ_BYTES = 1 << 20
 _MAGIC = b"\x1f\x8b\x08"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -211,7 +213,8 @@ def read_warc(archives: DataFrame, split_bytes: int = SPLIT_BYTES, with_payload:
                                   F.lit(split_bytes).cast("long")))
     ranges = (archives.select("archive", "bytes", starts.alias("start"))
               .withColumn("stop", F.least("bytes", F.col("start") + split_bytes)))
-    return ranges.repartition("archive", "start").mapInArrow(_read_ranges(with_payload, schema), RECORDS)
+    tasks = max(1, min(ranges.count(), READ_TASKS))  # a given number, or the few bytes that name ranges meet in one task
+    return ranges.repartition(tasks, "archive", "start").mapInArrow(_read_ranges(with_payload, schema), RECORDS)
 
 
 def archived_pages_job(spark: SparkSession, source: str) -> DataFrame:
