@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,7 @@ def _bucket(x: np.ndarray, salt: int) -> np.ndarray:
 def _named(column: pa.Array, salt: int) -> np.ndarray:
     """A feature for each row's value; null is a value too."""
     coded = column.cast(pa.string()).fill_null("\0").dictionary_encode()
-    names = [int.from_bytes(s.encode()[-7:], "big") + 31 * len(s) for s in coded.dictionary.to_pylist()]
+    names = [int.from_bytes(blake2b(s.encode(), digest_size=8).digest(), "big") for s in coded.dictionary.to_pylist()]
     return _bucket(np.asarray(names, np.uint64), salt)[np.asarray(coded.indices)]
 
 
@@ -174,8 +175,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED,
                 unlabelled: int = UNLABELLED) -> list[tuple]:
     """Models of both targets, fitted on at most ``labelled`` + ``unlabelled`` documents.
 
-    The sample is the same for the same ids.  ``labels`` has doc_id, quality
-    (0: poor) and toxic (1: toxic); null labels are unknown.
+    The sample and its order are the same for the same ids, however the table is
+    stored.  ``labels`` has doc_id, quality (0: poor) and toxic (1: toxic); null
+    labels are unknown.
     """
     marks = labels.where("doc_id is not null").groupBy("doc_id").agg(
         (1 - F.min("quality")).cast("int").alias("poor"), F.max("toxic").cast("int").alias("toxic"))
@@ -185,7 +187,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED,
               .union(ids.where(~known).orderBy("_order", "doc_id").limit(unlabelled)).drop("_order").distinct())
     columns = ["text", *(c for c in _META if c in docs.columns)]
     sample = (docs.select("doc_id", *columns).join(F.broadcast(chosen), "doc_id")  # bounded by the sample's size
-              .select(*columns, *TARGETS)
+              .orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).select(*columns, *TARGETS)
               .mapInArrow(_listed, "poor int, toxic int, text_view array<int>, meta_view array<int>").toArrow())
     views = [_view(sample[name]) for name in ("text_view", "meta_view")]
     labels_of = {target: np.asarray(sample[target].fill_null(-1)).astype(np.int64) for target in TARGETS}
@@ -244,8 +246,8 @@ def score_quality(docs: DataFrame, models: list[tuple]) -> DataFrame:
 
 
 def with_quality(docs: DataFrame, models: list[tuple], name: str = "weight") -> DataFrame:
-    """Add column ``name``: the probability, in thousandths, that a document is not of low quality."""
-    small = _sparse(models)
+    """Add or replace column ``name``: the probability, in thousandths, that a document is not of low quality."""
+    small, docs = _sparse(models), docs.drop(name)
 
     def run(batches):
         full = _dense(small)
