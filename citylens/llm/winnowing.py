@@ -19,15 +19,26 @@ from pyspark.sql import functions as F
 _POSITION = (1 << 31) - 1
 _SPACES = " \t\n\v\f\r"
 _UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
+#: None of these scripts begins before this character, which is quicker to look for.
+_FIRST_UNSPACED = r"[\x{0E00}-\x{10FFFF}]"
 _SOLID = r"[^\x20\x09-\x0D]"
+_LONGEST = 32
 # A character that starts a long word, or follows one that was just cut off.
-_LONG = rf"(?:(?<!{_SOLID})(?={_SOLID}{{33}})|\G(?<={_SOLID})){_SOLID}"
+_LONG = rf"(?:(?<!{_SOLID})(?={_SOLID}{{{_LONGEST + 1}}})|\G(?<={_SOLID})){_SOLID}"
+
+
+def _words(text: Column) -> Column:
+    return F.split(F.btrim(text, F.lit(_SPACES)), "[\\x20\\x09-\\x0D]+")
 
 
 def _cut(text: Column) -> Column:
     """The text with spaces around each character that is a word of its own."""
-    apart = F.regexp_replace(F.regexp_replace(text, _UNSPACED, " $0 "), _LONG, "$0 ")
-    return F.when(text.rlike(rf"{_SOLID}{{33}}|{_UNSPACED}"), apart).otherwise(text)
+    return F.regexp_replace(F.regexp_replace(text, _UNSPACED, " $0 "), _LONG, "$0 ")
+
+
+def _computed(column: Column) -> Column:
+    """The same value, computed once: later filters on it do not repeat its expression."""
+    return F.explode(F.array(column))
 
 
 def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint",
@@ -40,8 +51,10 @@ def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerpri
     whatever white space stands between their words.
     """
     words, runs = f"_{name}_words", f"_{name}_runs"
-    trimmed = F.btrim(_cut(F.coalesce(text, F.lit(""))), F.lit(_SPACES))
-    out = docs.withColumn(words, F.transform(F.split(trimmed, "[\\x20\\x09-\\x0D]+"), lambda x: F.xxhash64(x)))
+    given = F.coalesce(text, F.lit(""))
+    out = docs.withColumn(words, _computed(_words(given)))
+    solid = given.rlike(_FIRST_UNSPACED) | F.exists(words, lambda x: F.char_length(x) > _LONGEST)
+    out = out.withColumn(words, F.transform(F.when(solid, _words(_cut(given))).otherwise(F.col(words)), lambda x: F.xxhash64(x)))
 
     def run(word: Column, i: Column) -> Column:
         hashed = F.xxhash64(word, *[F.get(words, i + n) for n in range(1, k)])
@@ -54,7 +67,7 @@ def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerpri
     for step in range(levels):  # the least of twice as many neighbours each time
         ahead = F.slice(name, F.lit((1 << step) + 1), F.size(name))
         out = out.withColumn(name, F.zip_with(name, ahead, lambda a, b: F.least(a, b)))
-    return out.withColumn(name, F.array_distinct(F.slice(name, F.lit(1), F.col(runs)))).drop(runs)
+    return out.withColumn(name, _computed(F.array_distinct(F.slice(name, F.lit(1), F.col(runs))))).drop(runs)
 
 
 def run_hashes(fingerprint: str) -> Column:
