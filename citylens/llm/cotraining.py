@@ -96,18 +96,34 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, penalty: float, steps: int = 150) -> np.ndarray:
-    """Weights, the last for a constant, by gradient steps with momentum."""
-    y = y.astype(x.dtype)
-    rate = 4 / (1 + float(np.einsum("ij,ij->", x, x)) / max(1, len(x)))
-    w, speed = np.zeros(x.shape[1] + 1, x.dtype), np.zeros(x.shape[1] + 1, x.dtype)
+    """Weights, the last for a constant, by gradient steps with momentum.
+
+    ``x`` may hold flags of one byte each; only a block at a time is widened.
+    """
+    kind = np.float32 if x.dtype == bool else x.dtype
+    blocks = [slice(a, a + 2048) for a in range(0, len(x), 2048)]
+    square = float(np.count_nonzero(x)) if x.dtype == bool else float(np.einsum("ij,ij->", x, x))
+    y, rate = y.astype(kind), 4 / (1 + square / max(1, len(x)))
+    w, speed = np.zeros(x.shape[1] + 1, kind), np.zeros(x.shape[1] + 1, kind)
     for _ in range(steps):
-        off = _sigmoid(x @ w[:-1] + w[-1]) - y
-        slope = np.append(off @ x + penalty * len(y) * w[:-1], off.sum()) / max(1, len(y))
-        speed = 0.9 * speed - rate * slope
+        slope = np.append(penalty * len(y) * w[:-1], 0)
+        for block in blocks:
+            part = x[block].astype(kind, copy=False)
+            off = _sigmoid(part @ w[:-1] + w[-1]) - y[block]
+            slope += np.append(off @ part, off.sum())
+        speed = 0.9 * speed - rate * slope.astype(kind) / max(1, len(y))
         w = w + speed
     return w
 
 
+def _counted(features: np.ndarray) -> np.ndarray:
+    """How often each bucket occurs; counting widens the numbers, so a part at a time."""
+    counts = np.zeros(1 << _BITS, np.int32)
+    for a in range(0, len(features), 1 << 19):
+        counts += np.bincount(features[a:a + (1 << 19)], minlength=1 << _BITS).astype(np.int32)
+    return counts
+
+
 @dataclass
 class _View:
     """The features of sampled documents as sorted (document, feature) pairs."""
@@ -118,31 +134,33 @@ class _View:
 
     def fit(self, at: np.ndarray, y: np.ndarray) -> np.ndarray:
         """A weight for each feature bucket, then the constant."""
-        label = np.full(self.n, -1)
+        label = np.full(self.n, -1, np.int8)
         label[at] = y
         seen = label[self.rows]
         size = 1 << _BITS
-        yes, no = (np.bincount(self.features[seen == v], minlength=size) for v in (1, 0))
+        yes, no = (_counted(self.features[seen == v]) for v in (1, 0))
+        common = np.flatnonzero(yes + no >= 3)
+        yes, no = yes[common], no[common]
         n_yes, n_no = max(1, int(y.sum())), max(1, int((1 - y).sum()))
         both = (yes + no + 1) / (n_yes + n_no + 2)
         apart = np.abs(yes / n_yes - no / n_no) / np.sqrt(both * (1 - both).clip(1e-9) * (1 / n_yes + 1 / n_no))
-        apart[yes + no < 3] = 0
-        chosen = np.sort(np.argsort(-apart, kind="stable")[:CHOSEN])
-        chosen = chosen[apart[chosen] > 3]
-        place = np.full(size, -1)
+        best = np.argsort(-apart, kind="stable")[:CHOSEN]
+        chosen = np.sort(common[best[apart[best] > 3]])
+        place = np.full(size, -1, np.int16)
         place[chosen] = np.arange(len(chosen))
-        line = np.full(self.n, -1)
+        line = np.full(self.n, -1, np.int32)
         line[at] = np.arange(len(at))
-        used = (place[self.features] >= 0) & (label[self.rows] >= 0)
-        grid = np.zeros((len(at), len(chosen)), np.float32)
-        grid[line[self.rows[used]], place[self.features[used]]] = 1
+        used = (place[self.features] >= 0) & (seen >= 0)
+        grid = np.zeros((len(at), len(chosen)), bool)
+        grid[line[self.rows[used]], place[self.features[used]]] = True
         w = _logistic(grid, y, 1e-4)
         weights = np.zeros(size + 1, np.float32)
         weights[chosen], weights[-1] = w[:-1], w[-1]
         return weights
 
     def logits(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, weights[self.features], self.n) + weights[-1]
+        used = np.flatnonzero(weights[self.features])  # few features have a weight
+        return np.bincount(self.rows[used], weights[self.features[used]], self.n) + weights[-1]
 
 
 def _view(lists: pa.ChunkedArray) -> _View:
@@ -192,7 +210,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED,
     views = [_view(sample[name]) for name in ("text_view", "meta_view")]
     labels_of = {target: np.asarray(sample[target].fill_null(-1)).astype(np.int64) for target in TARGETS}
     del sample
-    return [co_train(views, labels_of[target]) for target in TARGETS]
+    models = [co_train(views, labels_of[target]) for target in TARGETS]
+    del views
+    pa.default_memory_pool().release_unused()  # the driver has little memory to spare
+    return models
 
 
 def _scores(batch: pa.RecordBatch, models: list[tuple]) -> np.ndarray:
