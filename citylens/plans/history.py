@@ -45,7 +45,7 @@ MERGED = {HOUSING_TABLE: ("housing", "violationid", "currentstatus"),
 def history(parking: DataFrame, housing: DataFrame, dob: DataFrame, safety: DataFrame) -> DataFrame:
     """Every record of the four tables in common columns; copies of a ticket count once."""
     copied = list(ORIGINS["parking"].values())
-    tables = {"parking": parking.select(*copied).distinct(), "housing": housing, "dob": dob, "safety": safety}
+    tables = {"parking": parking.select(*copied).dropDuplicates(["summons_number"]), "housing": housing, "dob": dob, "safety": safety}
     out = None
     for source, df in tables.items():
         origin = ORIGINS[source]

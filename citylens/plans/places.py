@@ -99,14 +99,13 @@ def construction_nearby(housing: DataFrame, dob: DataFrame, metres: float = 100.
              .withColumn("away", 2 * EARTH_METRES * F.asin(F.sqrt(F.least(half, F.lit(1.0)))))
              .where(F.col("away") <= metres).groupBy("home_lat", "home_lon")
              .agg(F.sum("n").alias("nearby"), F.sum("n_active").alias("active"), F.min("away").alias("nearest_m")))
-    placed = housing.select("violationid", F.when(has_place(), F.col("latitude")).alias("home_lat"),
-                            F.when(has_place(), F.col("longitude")).alias("home_lon"))
-
-    def count(name: str) -> Column:
-        return F.when(F.col("home_lat").isNotNull(), F.coalesce(name, F.lit(0))).alias(name)
-
-    return placed.join(found, ["home_lat", "home_lon"], "left").select(
-        "violationid", count("nearby"), count("active"), "nearest_m")
+    placed = housing.where(has_place()).select(
+        "violationid", F.col("latitude").alias("home_lat"), F.col("longitude").alias("home_lon"))
+    counted = placed.join(found, ["home_lat", "home_lon"], "left").select(
+        "violationid", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("nearby", "active")], "nearest_m")
+    # Rows without a place would all meet at one key of the join.
+    return counted.unionByName(housing.where(~F.coalesce(has_place(), F.lit(False))).select("violationid"),
+                               allowMissingColumns=True)
 
 
 def map_layer_tiles(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
