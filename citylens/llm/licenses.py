@@ -32,6 +32,18 @@ _GNU = (
     ("gpl3", "GPL-3.0", "", "3", "29 june 2007"),
     ("gpl2", "GPL-2.0", "", "2", "june 1991"),
 )
+#: Creative Commons licences: how their names are written, and their versions with the edition each is named after.
+_COMMONS = {
+    "cc-by-nc-sa": ("attribution noncommercial sharealike", "attribution noncommercial share alike"),
+    "cc-by-nc-nd": ("attribution noncommercial noderivatives", "attribution noncommercial noderivs"),
+    "cc-by-nc": ("attribution noncommercial",),
+    "cc-by-sa": ("attribution sharealike", "attribution share alike"),
+    "cc-by-nd": ("attribution noderivatives", "attribution noderivs"),
+    "cc-by": ("attribution",),
+}
+_EDITIONS = {"4.0": "international", "3.0": "unported", "2.5": "generic", "2.0": "generic", "1.0": "generic"}
+#: Dates in the titles of the GNU Free Documentation License.
+_DOCUMENTATION = {"1.3": "3 november 2008", "1.2": "november 2002", "1.1": "march 2000"}
 _LATER = (" or later", " or any later version", " or at your option any later version", " or later version")
 
 
@@ -65,6 +77,34 @@ def _gnu_names() -> dict[str, str]:
     return out
 
 
+def _commons_names() -> dict[str, str]:
+    out = {}
+    for (key, long), (version, edition) in product(_COMMONS.items(), _EDITIONS.items()):
+        n = version.replace(".", " ")
+        for name, mark in product((key.replace("-", " "), *(f"creative commons {x}" for x in long)), (" ", " v", " license version ")):
+            for end in ("", " license", f" {edition}", f" {edition} license"):
+                out[f"{name}{mark}{n}{end}"] = f"{key}-{version}-short"
+    return out
+
+
+def _documentation_sentences() -> dict[str, str]:
+    out, full = {}, "gnu free documentation license version"
+    for version, date in _DOCUMENTATION.items():
+        n = version.replace(".", " ")
+        out |= {f"{full} {n} {date}": f"gfdl-{version}-text", f"under the terms of the {full} {n}": f"gfdl-{version}-short",
+                f"under the terms of the {full} {n} or any later version": f"gfdl-{version}-later"}
+    return out
+
+
+def _documentation_names() -> dict[str, str]:
+    out = {}
+    for version, name, mark in product(_DOCUMENTATION, ("gfdl", "gnu fdl", "gnu free documentation license"), (" ", " v", " version ")):
+        stated = f"{name}{mark}{version.replace('.', ' ')}"
+        out |= {stated: f"gfdl-{version}-short", f"{stated} only": f"gfdl-{version}-short"}
+        out |= {stated + later: f"gfdl-{version}-later" for later in _LATER}
+    return out
+
+
 #: Normalised sentences, or their telling parts, and their identifiers.
 SENTENCES = {
     "apache license version 2 0 the license you may not use this file except in compliance with the license":
@@ -94,6 +134,10 @@ SENTENCES = {
     "to the extent possible under law the author s have dedicated all copyright and related and neighboring rights":
         "cc0-short",
     "has waived all copyright and related or neighboring rights to": "cc0-short",
+    "this font software is licensed under the sil open font license version 1 1": "ofl-short",
+    "sil open font license version 1 1 26 february 2007": "ofl-text",
+    "the artistic license 2 0 copyright c 2000 2006 the perl foundation": "artistic2-short",
+    "the intent of this document is to state the conditions under which a package may be copied": "artistic1-text",
 } | {
     f"permission to use copy modify and {either}distribute this software for any purpose with or without fee is hereby "
     f"granted{proviso}": name
@@ -101,10 +145,16 @@ SENTENCES = {
     for proviso, name in (("", "0bsd-grant"), (" provided that the above copyright notice and this permission notice "
                                                "appear in all copies", "isc-grant"))
 } | {
-    f"conditions of this creative commons attribution {kind}4 0 international public license": f"{key}-short"
-    for kind, key in (("", "cc-by"), ("sharealike ", "cc-by-sa"), ("noncommercial ", "cc-by-nc"), ("noderivatives ", "cc-by-nd"),
-                      ("noncommercial sharealike ", "cc-by-nc-sa"), ("noncommercial noderivatives ", "cc-by-nc-nd"))
-} | _gnu_sentences()
+    f"conditions of this creative commons {long[0]} 4 0 international public license": f"{key}-4.0-short"
+    for key, long in _COMMONS.items()
+} | {
+    f"creative commons legal code {name} {version.replace('.', ' ')}": f"{key}-{version}-short"
+    for key, long in _COMMONS.items() for name in long for version in _EDITIONS
+} | {
+    f"licensed under the eupl version {n}": f"eupl-1.{n[-1]}-short" for n in ("1 0", "1 1", "1 2")
+} | {
+    f"european union public licence v {n} eupl the european": f"eupl-1.{n[-1]}-text" for n in ("1 0", "1 1", "1 2")
+} | _documentation_sentences() | _gnu_sentences()
 
 #: Names that short statements use for a licence; each may be followed by "license".
 NAMES = {name + end: key for key, names in {
@@ -125,16 +175,22 @@ NAMES = {name + end: key for key, names in {
     "epl1-short": ("eclipse public license version 1 0", "eclipse public license 1 0", "eclipse public license v 1 0",
                    "eclipse public license v1 0", "epl 1 0"),
     "unlicense": ("unlicense",),
+    "ofl-short": ("sil open font license version 1 1", "sil open font license 1 1", "sil open font license v1 1",
+                  "sil open font license", "open font license", "sil ofl 1 1", "sil ofl", "ofl 1 1", "ofl"),
+    **{f"eupl-1.{n}-short": tuple(f"{name} {mark}1 {n}{later}" for name in ("eupl", "european union public licence", "european union public license")
+                                  for mark in ("", "v", "v ", "version ") for later in ("", " or later")) for n in range(3)},
+    "artistic2-short": ("artistic license version 2 0", "artistic license 2 0", "artistic license v2 0", "artistic 2 0"),
+    "artistic1-short": ("artistic license version 1 0", "artistic license 1 0", "artistic license v1 0", "artistic 1 0"),
+    # Families, for statements that leave the version open.
+    "artistic-any": ("artistic", "perl artistic"),
+    "bsd-any": ("bsd", "bsd style", "bsd type"),
+    "eupl-any": ("eupl", "european union public"),
+    "gfdl-any": ("gfdl", "gnu fdl", "gnu free documentation"),
+    "gpl-any": ("gpl", "gnu gpl", "gnu general public"),
+    "lgpl-any": ("lgpl", "gnu lgpl", "gnu lesser general public", "gnu library general public"),
+    "agpl-any": ("agpl", "gnu agpl", "gnu affero general public"),
     "cc0-short": ("cc0", "cc0 1 0", "cc0 1 0 universal", "creative commons zero v1 0 universal", "creative commons zero"),
-}.items() for name in names for end in ("", " license", " licence")} | {
-    f"{name} {start}4 0{end}": f"{key}-short"
-    for key, long in (("cc-by", "attribution"), ("cc-by-sa", "attribution sharealike"),
-                      ("cc-by-nc", "attribution noncommercial"), ("cc-by-nd", "attribution noderivatives"),
-                      ("cc-by-nc-sa", "attribution noncommercial sharealike"),
-                      ("cc-by-nc-nd", "attribution noncommercial noderivatives"))
-    for name in (key.replace("-", " "), f"creative commons {long}") for start in ("", "v")
-    for end in ("", " license", " international", " international license")
-} | _gnu_names()
+}.items() for name in names for end in ("", " license", " licence")} | _commons_names() | _documentation_names() | _gnu_names()
 
 _RESERVED = "all rights reserved"
 
@@ -168,12 +224,18 @@ RULES = (
     ("Unlicense", ("unlicense",)),
     ("CC0-1.0", ("cc0-text",)),
     ("CC0-1.0", ("cc0-short",)),
-    ("CC-BY-NC-SA-4.0", ("cc-by-nc-sa-short",)),
-    ("CC-BY-NC-ND-4.0", ("cc-by-nc-nd-short",)),
-    ("CC-BY-NC-4.0", ("cc-by-nc-short",)),
-    ("CC-BY-SA-4.0", ("cc-by-sa-short",)),
-    ("CC-BY-ND-4.0", ("cc-by-nd-short",)),
-    ("CC-BY-4.0", ("cc-by-short",)),
+    *((f"{key.upper()}-{version}", (f"{key}-{version}-short",)) for version in _EDITIONS for key in _COMMONS),
+    # The text of the font licence begins with the notice.
+    *(("OFL-1.1", ids) for ids in (("ofl-short", "ofl-text"), ("ofl-text",), ("ofl-short",))),
+    *(rule for v in _DOCUMENTATION for rule in (
+        (f"GFDL-{v}", (f"gfdl-{v}-text", f"gfdl-{v}-later")), (f"GFDL-{v}", (f"gfdl-{v}-text",)),
+        (f"GFDL-{v}-or-later", (f"gfdl-{v}-later",)), (f"GFDL-{v}", (f"gfdl-{v}-short",)))),
+    *((f"EUPL-{v}", ids) for v in ("1.2", "1.1", "1.0") for ids in (
+        (f"eupl-{v}-text", f"eupl-{v}-short"), (f"eupl-{v}-text",), (f"eupl-{v}-short",))),
+    ("Artistic-2.0", ("artistic2-short",)),
+    ("Artistic-1.0", ("artistic1-text",)),
+    ("Artistic-1.0", ("artistic1-short",)),
+    *((name, (f"{name.lower()}-any",)) for name in ("Artistic", "BSD", "EUPL", "GFDL", "GPL", "LGPL", "AGPL")),
     ("proprietary", ("reserved",)),
 )
 
@@ -185,7 +247,8 @@ _STATED = (
     r"(?:licensed|released|distributed|published|provided|offered|available|covered|redistributed) (?:to you )?under "
     r"(?:(?:the|either|both|terms|and|conditions|of|a) ){0,6}|spdx license identifier |license )"
     r"(?:NAMES)(?: (?:(?:and|or|the) ){0,3}(?:NAMES))*(?: licenses)?"
-    r"(?: (?:see|with|which|as|at|https?)(?: WORD){0,24})?")
+    r"(?: (?:see|with|which|as|at|https?)(?: WORD){0,24})?"
+    r"|(?:(?!(?:if|no|not|never|unless|whether|when) )WORD ){0,8}?(?:is|are) (?:NAMES) licensed")
 
 
 def _any(phrases: Iterable[str], gap: str = " ") -> str:
@@ -216,7 +279,7 @@ def _known_sentences(text: Column, sentences: dict[str, str], names: dict[str, s
     def identify(sentence: Column) -> Column:
         plain = F.trim(F.regexp_replace(sentence, r"[ \r\n\x01]+", " "))
         whole = F.try_element_at(table, plain)
-        named = F.regexp_replace(plain, "^(?:.*?(?:under|identifier)|license) ", "")
+        named = F.regexp_replace(plain, "^(?:.*?(?:under|identifier)|license|.*? (?:is|are)) ", "")
         each = F.regexp_extract_all(named, F.lit(rf"(?<![^ ])(?:{_any(names)})(?![^ ])"), F.lit(0))
         return F.when(whole.isNotNull(), F.array(whole)).otherwise(F.transform(each, lambda x: F.try_element_at(table, x)))
 
@@ -229,7 +292,9 @@ def recognise_licenses(docs: DataFrame, sentences: dict[str, str] = SENTENCES,
 
     ``docs`` needs doc_id and text; other columns are ignored.  ``licenses``
     names each licence once, in rule order, and is empty where none is stated,
-    also for null and empty texts.
+    also for null and empty texts.  A statement that leaves the version open
+    names the family, such as GPL or BSD.  Repeated rows each have a result, and
+    an empty table gives an empty one.
     """
     # Identifiers stand as |a||b|, so a sequence matches only whole neighbours.
     table = F.array(*[F.struct(F.lit(name).alias("name"), F.lit("".join(f"|{x}|" for x in ids)).alias("ids"))
