@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citylens.llm.mixing import mix_sources, with_quality_weight
+from citylens.llm.mixing import mix_sources
 from citylens.llm.near_copies import without_near_copies
 from citylens.llm.packing import pack_documents, tokenizer_path
 from citylens.llm.passages import remove_repeated_passages
-from citylens.llm.cotraining import fit_quality, keep_good
+from citylens.llm.cotraining import fit_quality, keep_good, with_quality
 from citylens.llm.tables import read_table
 from citylens.sources.sinks import scratch_folder
 
@@ -38,15 +38,19 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, source: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Documents as often as the mix of sources uses them.
+    """Documents as often as the mix of sources uses them, good ones first.
 
-    Rows that share an id, or have none, are used equally often.
+    A classifier gives the weights, so documents without labels have one too.
+    Rows that share an id are used equally often; those without one are told
+    apart by their text.
     """
-    weighted = with_quality_weight(docs.select("doc_id", "source", "text"), read_table(spark, source, "labels"))
-    copies = (mix_sources(weighted).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-              .where("_copies > 0"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .select(*docs.columns))
+    models = fit_quality(read_table(spark, source, "documents"), read_table(spark, source, "labels"))
+    unnamed = F.xxhash64("text").bitwiseOR(F.lit(-(1 << 62)))
+    keyed = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), unnamed))
+    weighted = with_quality(keyed.select(F.col("_id").alias("doc_id"), "source", "text", "lang", "n_chars"), models)
+    copies = (mix_sources(weighted).where("copies > 0")
+              .groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")))
+    return keyed.join(copies, "_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
