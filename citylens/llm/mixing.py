@@ -75,7 +75,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
     table gives an empty result.
     """
     weight = F.greatest(F.coalesce("weight", F.lit(1.0)), F.lit(1e-6)) if "weight" in docs.columns else F.lit(1.0)
-    uniform = (F.pmod(F.xxhash64("doc_id", "source", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    unnamed = F.when(F.col("doc_id").isNull(), F.col("text"))  # a null leaves the hash as it is
+    uniform = (F.pmod(F.xxhash64("doc_id", unnamed, "source", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     share = sum(1 - F.exp(-F.col("_key") * w) for w in SPREAD) / len(SPREAD)
     sized = materialise(docs.select(
         "doc_id", "source", word_count("text").alias("size"), (-F.log(uniform) / weight).alias("_key"))
@@ -99,13 +100,6 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
                     (F.col("copies") * F.col("size")).alias("taken")))
 
 
-def with_quality_weight(docs: DataFrame, labels: DataFrame, poor: float = 0.25) -> DataFrame:
-    """Add ``weight``: ``poor`` for documents labelled as of low quality, else 1."""
-    marked = labels.groupBy("doc_id").agg(F.min("quality").alias("_quality"))
-    return (docs.join(marked, "doc_id", "left")
-            .withColumn("weight", F.when(F.col("_quality") == 0, poor).otherwise(1.0)).drop("_quality"))
-
-
 def source_mix_job(spark: SparkSession, source: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, good documents first.
 

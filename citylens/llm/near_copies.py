@@ -34,7 +34,8 @@ RECALL = 0.999
 #: Classes that one task compares with each other.
 BLOCK = 1024
 
-_SIGNED = "doc_id long, text_key long, set long, size int, nodes array<long>"
+_SIGNED = "doc_id long, text_key binary, name_a long, name_b long, size int, nodes array<long>"
+_NAME = ["name_a", "name_b"]
 _LINKED = "set long, links long, root long"
 
 
@@ -61,15 +62,15 @@ def _runs(words: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
     return rows[new], hashes[new]
 
 
-def _set_keys(rows: np.ndarray, hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit name for each row's set, and its size; no runs: 0 and 0."""
-    size = np.bincount(rows, minlength=n)
-    keys = np.zeros(n, np.uint64)
+def _set_names(rows: np.ndarray, hashes: np.ndarray, size: np.ndarray) -> list[np.ndarray]:
+    """A name of 128 bits for each row's set, in two halves; no runs: zeros."""
+    names = [np.zeros(len(size), np.uint64) for _ in _NAME]
     if len(rows):
         held = np.flatnonzero(size)
         begin = np.searchsorted(rows, held)
-        keys[held] = mix(np.add.reduceat(mix(hashes), begin) + size[held].astype(np.uint64))
-    return to_long(keys), size
+        for name, salt in zip(names, (0, 0x9E3779B97F4A7C15)):
+            name[held] = mix(np.add.reduceat(mix(hashes ^ np.uint64(salt)), begin) + size[held].astype(np.uint64))
+    return [to_long(name) for name in names]
 
 
 def _sign(k: int, trees: int, depth: int):
@@ -83,7 +84,8 @@ def _sign(k: int, trees: int, depth: int):
             for first, words in word_chunks(batch["text"]):
                 n = len(words.bounds) - 1
                 rows, hashes = _runs(words, k)
-                keys, size = _set_keys(rows, hashes, n)
+                size = np.bincount(rows, minlength=n)
+                names = _set_names(rows, hashes, size)
                 held = np.flatnonzero(size)
                 nodes = np.zeros((n, trees), np.uint64)
                 if len(held):
@@ -95,8 +97,8 @@ def _sign(k: int, trees: int, depth: int):
                             node = mix(node * np.uint64(0x9E3779B97F4A7C15) + least + np.uint64(1))
                         nodes[held, tree] = node
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": ids[first:first + n], "text_key": batch["text_key"][first:first + n], "set": keys,
-                    "size": size.astype(np.int32),
+                    "doc_id": ids[first:first + n], "text_key": batch["text_key"][first:first + n],
+                    **dict(zip(_NAME, names)), "size": size.astype(np.int32),
                     "nodes": pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * trees, to_long(nodes.ravel()))})
     return run
 
@@ -122,13 +124,11 @@ def _shared_counts(rows: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
 
 def _verify(k: int, threshold: float):
     def run(group: pa.Table) -> pa.Table:
-        runs, keys, size = [], [], []
+        runs, size = [], []
         for first, words in word_chunks(group["text"]):
             rows, hashes = _runs(words, k)
-            key, n = _set_keys(rows, hashes, len(words.bounds) - 1)
             runs.append((rows + first, hashes))
-            keys.append(key)
-            size.append(n)
+            size.append(np.bincount(rows, minlength=len(words.bounds) - 1))
         rows, hashes = map(np.concatenate, zip(*runs))
         sets, size = np.asarray(group["set"]), np.concatenate(size).astype(np.float32)
         n = len(sets)
@@ -143,8 +143,6 @@ def _verify(k: int, threshold: float):
         if low != high:
             alike &= block[:, None] != block
         alike &= ~(visitor[:, None] & visitor)
-        right = np.concatenate(keys) == sets  # two texts may have the same key
-        alike &= right[:, None] & right
         np.fill_diagonal(alike, False)
         copies = np.asarray(group["copies"]).astype(np.float64)
         links = np.concatenate([alike[part] @ copies for part in parts])
@@ -194,7 +192,8 @@ def _row() -> Column:
 
 
 def text_key() -> Column:
-    return F.xxhash64("text")
+    """128 bits of a text's hash; a null text has an empty one."""
+    return F.coalesce(F.unhex(F.md5("text")), F.unhex(F.lit("")))
 
 
 def _grouped(docs: DataFrame, threshold: float, k: int) -> DataFrame:
@@ -202,15 +201,16 @@ def _grouped(docs: DataFrame, threshold: float, k: int) -> DataFrame:
     depth = prefix_length(threshold)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), "text")
     signed = materialise(rows.mapInArrow(_sign(k, TREES, depth), _SIGNED))
-    classes = materialise(signed.groupBy("set", "size").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(_row()).alias("first"), F.first("nodes").alias("nodes")))
+    classes = materialise(signed.groupBy(*_NAME, "size").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(_row()).alias("first"), F.first("nodes").alias("nodes"))
+        .withColumn("set", F.monotonically_increasing_id()))
     below = classes.where(F.col("size") > 0).select("set", F.explode("nodes").alias("node"))
     met = below.groupBy("node").agg(F.min("set").alias("hub"), F.max("set").alias("_last")).where(F.col("hub") < F.col("_last"))
     meetings = materialise(below.join(met, "node").select("set", "hub").distinct())
     groups = connected_components(meetings.select("set"), meetings, "set", ["hub"])
-    members = classes.withColumn("text_key", F.col("first.text_key")).drop("nodes", "first").join(groups, "set")
+    members = classes.withColumn("text_key", F.col("first.text_key")).drop("nodes", "first", *_NAME).join(groups, "set")
     texts = rows.groupBy("text_key").agg(F.first("text").alias("text"))
-    placed = _placed(members, threshold).join(texts, "text_key")
+    placed = _placed(members, threshold).join(texts, "text_key").drop("text_key")
     found = materialise(placed.groupBy("component", "bin", "low", "high").applyInArrow(_verify(k, threshold), _LINKED))
     final = connected_components(found.select("set"), found.select("set", "root"), "set", ["root"])
     links = found.groupBy("set").agg(F.sum("links").alias("links"))
@@ -218,8 +218,8 @@ def _grouped(docs: DataFrame, threshold: float, k: int) -> DataFrame:
         "component", F.coalesce("component", "set"))
     heads = named.groupBy("component").agg(F.min("first").alias("head"))
     result = named.join(heads, "component").select(
-        "set", "head", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
-    return signed.select("doc_id", "text_key", "set").join(result, "set").select(
+        *_NAME, "head", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
+    return signed.select("doc_id", "text_key", *_NAME).join(result, _NAME).select(
         "doc_id", "text_key", F.when(~F.col("head.unnamed"), F.col("head.id")).alias("class_id"), "links", (_row() == F.col("head")).alias("is_first"))
 
 
