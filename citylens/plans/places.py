@@ -67,7 +67,7 @@ def has_place() -> Column:
     return lat.between(-90, 90) & lon.between(-180, 180) & (lat != 0) & (lon != 0)
 
 
-def _in_space() -> dict[str, Column]:
+def in_space() -> dict[str, Column]:
     """The place in metres from the centre of the earth, along three axes."""
     phi, lam = F.radians("latitude"), F.radians("longitude")
     return {"x": EARTH_METRES * F.cos(phi) * F.cos(lam), "y": EARTH_METRES * F.cos(phi) * F.sin(lam),
@@ -86,10 +86,10 @@ def construction_nearby(housing: DataFrame, dob: DataFrame, metres: float = 100.
     width = 2 * reach
     homes = housing.where(has_place()).select("latitude", "longitude").distinct().select(
         F.col("latitude").alias("home_lat"), F.col("longitude").alias("home_lon"),
-        *[F.floor(v / width).alias(k) for k, v in _in_space().items()])
+        *[F.floor(v / width).alias(k) for k, v in in_space().items()])
     sites = dob.where(has_place()).groupBy("latitude", "longitude").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("violation_status") == "Active").alias("n_active"))
-    for axis, at in _in_space().items():
+    for axis, at in in_space().items():
         sites = sites.withColumn(axis, F.explode(F.sequence(F.floor((at - reach) / width),
                                                             F.floor((at + reach) / width))))
     lat, home = F.radians("latitude"), F.radians("home_lat")
