@@ -178,12 +178,16 @@ def co_train(views: list[_View], labels: np.ndarray, rounds: int = ROUNDS, sure:
     held, taught = known[::4], np.delete(known, np.s_[::4])
     extra = [(pool[:0], pool[:0])] * 2
     for _ in range(rounds):
-        weights = [v.fit(np.append(taught, at), np.append(labels[taught], y)) for v, (at, y) in zip(views, extra)]
+        lessons = [(np.append(taught, at), np.append(labels[taught], y)) for at, y in extra]
+        weights = [v.fit(*lesson) for v, lesson in zip(views, lessons)]
         told = []
-        for view, w in zip(views, weights):
-            p = _sigmoid(view.logits(w)[pool])
-            certain = (p > sure) | (p < 1 - sure)
-            told.append((pool[certain], (p[certain] > 0.5).astype(labels.dtype)))
+        for view, w, (_, y) in zip(views, weights, lessons):
+            logits = view.logits(w)[pool]
+            # A rare label makes its opposite likely for any document; only what a view sees there counts.
+            share = (y.sum() + 1) / (len(y) + 2)
+            evidence = logits - np.log(share / (1 - share))
+            yes, no = (np.minimum(sign * logits, sign * evidence) > np.log(sure / (1 - sure)) for sign in (1, -1))
+            told.append((pool[yes | no], yes[yes | no].astype(labels.dtype)))
         extra = told[::-1]  # each view learns what the other is sure of
     logits = np.stack([v.logits(w)[held] for v, w in zip(views, weights)], axis=1).clip(-15, 15)
     return weights, _logistic(logits, labels[held].astype(float), 1e-3, 500)
