@@ -33,6 +33,8 @@ DEPTH = 8
 RECALL = 0.999
 #: Classes that one task compares with each other.
 BLOCK = 1024
+#: Tasks that share the rows of one large group while they are placed.
+LANES = 32
 
 _SIGNED = "doc_id long, text_key binary, name_a long, name_b long, size int, nodes array<long>"
 _NAME = ["name_a", "name_b"]
@@ -178,9 +180,11 @@ def _placed(members: DataFrame, threshold: float) -> DataFrame:
     places = F.explode(F.array(F.struct(F.col("bin").alias("bin"), F.lit(False).alias("visitor")),
                                F.struct((F.col("bin") - 1).alias("bin"), F.lit(True).alias("visitor"))))
     block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
+    around = around.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
     return (sized.withColumn("_place", places)
-            .select("set", "component", "copies", "text_key", "_place.bin", "_place.visitor")
-            .join(around, ["component", "bin"]).withColumn("block", block)
+            .select("set", "component", "copies", "text_key", "_place.bin", "_place.visitor",
+                    F.pmod(F.xxhash64("set", F.lit(1)), F.lit(LANES)).cast("int").alias("lane"))
+            .join(around, ["component", "bin", "lane"]).drop("lane").withColumn("block", block)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
             .drop("other", "blocks"))
