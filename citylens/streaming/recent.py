@@ -1,21 +1,19 @@
 """Live jobs that look back: what happened at a place in the days before each record.
 
 Two kinds of records arrive, in any order and as late as they like: marks, which
-are looked back to, and subjects, which look back.  State is kept for each place
-and stretch of ``reach`` days.  A subject belongs to its own stretch; a mark also
-visits the next one, so each stretch knows all marks that its subjects can reach,
-and a busy place is spread over many states.  A record that arrives late changes
-the subjects after it, whose corrected rows are published with that batch.
+are looked back to, and subjects, which look back.  Every batch is first added to
+the records kept beside the stream's progress.  Records meet by place and stretch
+of ``reach`` days.  A subject belongs to its own stretch; a mark also visits the
+next one, so each stretch knows all marks that its subjects can reach, and a busy
+place is spread over many tasks.  A batch compares only the stretches that its
+records visit.  A record that arrives late changes the subjects after it, whose
+corrected rows are published with that batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citylens.functions.columns import normalise
@@ -26,60 +24,54 @@ DAY = 86_400_000_000
 ALERT_DAYS, ALERT_COUNT = 30, 3
 SITE_DAYS = 90
 
-_STATE = "marks array<struct<time:long,id:long,label:string>>, subjects array<struct<time:long,id:long>>"
 _FOUND = "place string, id long, time long, recent long, latest long, label string"
 
 
-def _look_back(reach: int):
-    """Update a stretch with new records; return its subjects that these change."""
-    def run(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        # Plain arrays: there are many small groups, for which DataFrames cost more than the work.
-        marks, subjects = map(list, state.get) if state.exists else ([], [])
-        late, fresh = [], len(subjects)
-        for new in batches:
-            rows = list(zip(*(new[c].tolist() for c in ("time", "id", "label", "is_mark", "is_subject"))))
-            late += [(time, number, label) for time, number, label, is_mark, _ in rows if is_mark]
-            subjects += [(time, number) for time, number, *_, is_subject in rows if is_subject]
-        marks = sorted([*map(tuple, marks), *late], key=lambda m: m[:2])
-        state.update((marks, subjects))
-        if not marks or not subjects:
-            return
-        times, at = np.array([m[0] for m in marks]), np.array([s[0] for s in subjects])
-        last = np.searchsorted(times, at, "right")
-        recent = last - np.searchsorted(times, at - reach, "right")
-        # A new mark changes the subjects from its own time until it is out of reach.
-        late = np.sort(np.array([m[0] for m in late], np.int64))
-        touched = np.searchsorted(late, at, "right") > np.searchsorted(late, at - reach, "right")
-        touched[fresh:] = True
-        out = [(key[0], subjects[i][1], subjects[i][0], recent[i], *marks[last[i] - 1][1:])
-               for i in np.flatnonzero(touched & (recent > 0)).tolist()]
-        if out:
-            yield pd.DataFrame(out, columns=["place", "id", "time", "recent", "latest", "label"])
-    return run
-
-
-def look_back(records: DataFrame, days: int) -> DataFrame:
-    """Subjects with at least one mark at their place in the ``days`` before them, as a stream of updates.
-
-    ``records`` has place, time (microseconds), id, label, is_mark and
-    is_subject.  A mark counts if it is not after the subject and less than
-    ``days`` before it; a record that is both counts for itself.  Returns place,
-    id, time, recent (marks counted) and the latest mark's id and label, the
-    greatest id of equally late ones.
+def look_back(records: DataFrame, days: int, number: int = 0) -> DataFrame:
+    """Subjects with at least one mark at their place in the ``days`` before them, if batch ``number`` changes them.
+
+    ``records`` has place, time (microseconds), id, label, is_mark, is_subject
+    and the batch that each record came with.  A mark counts if it is not after
+    the subject and less than ``days`` before it; a record that is both counts
+    for itself.  Returns place, id, time, recent (marks counted) and the latest
+    mark's id and label, the greatest id of equally late ones.
     """
     reach = days * DAY
     own = F.floor(F.col("time") / reach)
-    visits = F.explode(F.when(F.col("is_mark"), F.array(own, own + 1)).otherwise(F.array(own)))
-    dealt = records.withColumn("stretch", visits).withColumn("is_subject", F.col("is_subject") & (F.col("stretch") == own))
-    return dealt.groupBy("place", "stretch").applyInPandasWithState(_look_back(reach), _FOUND, _STATE, "update", "NoTimeout")
-
+    stretches = F.explode(F.when(F.col("is_mark"), F.array(own, own + 1)).otherwise(F.array(own)))
+    visits = (records.withColumn("is_new", F.col("batch") == number).withColumn("stretch", stretches)
+              .withColumn("is_subject", F.col("is_subject") & (F.col("stretch") == own)))
+    if number:
+        visited = visits.where("is_new").select("place", "stretch").distinct()
+        visits = visits.join(visited, ["place", "stretch"], "left_semi")
+    # Both frames only ever grow along a stretch, so a busy one takes a single pass.
+    line = Window.partitionBy("place", "stretch").orderBy("time")
+    so_far = line.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    too_old = line.rangeBetween(Window.unboundedPreceding, -reach)
+
+    def in_reach(marks: Column) -> Column:
+        return F.count_if(marks).over(so_far) - F.count_if(marks).over(too_old)
+
+    mark = F.when(F.col("is_mark"), F.struct("time", "id", "label"))
+    return (visits.select("place", "id", "time", "is_subject", "is_new", in_reach(F.col("is_mark")).alias("recent"),
+                          in_reach(F.col("is_mark") & F.col("is_new")).alias("_late"), F.max(mark).over(so_far).alias("_mark"))
+            .where(F.col("is_subject") & (F.col("recent") > 0) & (F.col("is_new") | (F.col("_late") > 0)))
+            .select("place", "id", "time", "recent", F.col("_mark.id").alias("latest"), "_mark.label"))
+
+
+def _publish_updates(arriving: DataFrame, days: int, published: str, checkpoint: str) -> None:
+    """Write the rows that each batch changes to a folder of its own; a batch that runs again replaces it."""
+    spark, kept = arriving.sparkSession, f"{checkpoint}/records"
 
-def _publish_updates(updates: DataFrame, published: str, checkpoint: str) -> None:
-    """Write each batch's rows to a folder of its own; a batch that runs again replaces it."""
     def publish(batch: DataFrame, number: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{published}/batch={number}")
+        batch.write.mode("overwrite").parquet(f"{kept}/batch={number}")
+        records = spark.read.schema(batch.schema).parquet(kept).where(F.col("batch") <= number)
+        first, last = records.where(F.col("batch") == number).agg(F.min("time"), F.max("time")).first()
+        if first is not None:
+            near = F.col("time").between(first - 2 * days * DAY, last + 2 * days * DAY)
+            look_back(records.where(near), days, number).write.mode("overwrite").parquet(f"{published}/batch={number}")
 
-    run_stream(updates.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
+    run_stream(arriving.writeStream.foreachBatch(publish), checkpoint)
 
 
 def _current(spark: SparkSession, published: str) -> DataFrame:
@@ -101,7 +93,7 @@ def hazard_alerts_stream(spark: SparkSession, feed: str, published: str, checkpo
                  .select(building.alias("place"), F.unix_micros("inspectiondate").alias("time"),
                          F.col("violationid").alias("id"), F.lit(None).cast("string").alias("label"),
                          F.lit(True).alias("is_mark"), F.lit(True).alias("is_subject")))
-    _publish_updates(look_back(hazardous, ALERT_DAYS), published, checkpoint)
+    _publish_updates(hazardous, ALERT_DAYS, published, checkpoint)
     return _current(spark, published).where(F.col("recent") >= ALERT_COUNT).select(
         F.col("id").alias("violationid"), F.col("place").alias("buildingid"),
         F.timestamp_micros("time").alias("inspectiondate"), "recent")
@@ -121,7 +113,7 @@ def housing_after_construction_stream(spark: SparkSession, feed: str, published:
 
     arriving = records(DOB_TABLE, "issue_date", "isn_dob_bis_viol", F.col("violation_type"), True).unionByName(
         records(HOUSING_TABLE, "inspectiondate", "violationid", F.lit(None).cast("string"), False))
-    _publish_updates(look_back(arriving, SITE_DAYS), published, checkpoint)
+    _publish_updates(arriving, SITE_DAYS, published, checkpoint)
     return _current(spark, published).select(
         F.col("id").alias("violationid"), F.col("recent").alias("preceding"), "latest", F.col("label").alias("type"))
 

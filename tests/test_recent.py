@@ -47,3 +47,17 @@ def test_whole_tables(spark, odd, job, sql):
     got = job(spark, odd, f"{work}/out", f"{work}/checkpoint")
     ok, message = rows_match([tuple(r) for r in got.collect()], duckdb_rows(odd, sql), ordered=False)
     assert ok, message
+
+
+def records(spark, rows):
+    """Records of one building: (day, id, batch), each both looked back to and looking back."""
+    return spark.createDataFrame(rows, "day long, id long, batch int").selectExpr(
+        "'7' AS place", f"day * {recent.DAY} AS time", "id", "cast(null AS string) AS label", "true AS is_mark",
+        "true AS is_subject", "batch")
+
+
+def test_places_are_compared_without_python(spark):
+    found = recent.look_back(records(spark, [(1, 1, 0), (30, 2, 0), (31, 3, 0), (31, 4, 0)]), 30)
+    assert {(r.id, r.recent, r.latest) for r in found.collect()} == {(1, 1, 1), (2, 2, 2), (3, 3, 4), (4, 3, 4)}
+    plan = found._jdf.queryExecution().toString()
+    assert "Python" not in plan and "Pandas" not in plan  # a call for each place takes hours on large tables
