@@ -61,3 +61,10 @@ def test_places_are_compared_without_python(spark):
     assert {(r.id, r.recent, r.latest) for r in found.collect()} == {(1, 1, 1), (2, 2, 2), (3, 3, 4), (4, 3, 4)}
     plan = found._jdf.queryExecution().toString()
     assert "Python" not in plan and "Pandas" not in plan  # a call for each place takes hours on large tables
+
+
+def test_a_batch_returns_only_what_it_changes(spark):
+    # The violation of day 20 arrives last: it raises those of the 30 days after it.
+    arrived = records(spark, [(1, 1, 0), (25, 2, 0), (49, 3, 0), (50, 4, 0), (300, 5, 0), (20, 6, 1)])
+    found = recent.look_back(arrived, 30, 1).collect()
+    assert sorted((r.id, r.recent, r.latest) for r in found) == [(2, 3, 2), (3, 3, 3), (6, 2, 6)]
