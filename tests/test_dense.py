@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from citylens.plans import dense as areas
 from citylens.plans.dense import LEAST, METRES, dense_areas, dense_violation_areas
 from citylens.plans.places import EARTH_METRES
 from tests.conftest import scale_dir
@@ -52,3 +53,18 @@ def test_a_row_of_places_is_one_area(spark):
     assert [r.dense for r in got] == [False] + [True] * 10 + [False] * 2
     assert [r.area for r in got] == [got[1].place] * 12 + [None]
     assert dense_areas(housing(spark, []), dob(spark, [])).collect() == []
+
+
+def test_pairs_of_places_are_not_stored(spark, monkeypatch):
+    stored = []
+
+    def materialise(df, keep=areas.materialise):
+        kept = keep(df)
+        stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(areas, "materialise", materialise)
+    square = [{"latitude": 40 + i / 10_000, "longitude": -73 + j / 10_000} for i in range(40) for j in range(40)]
+    got = dense_areas(housing(spark, square), dob(spark, [])).collect()
+    assert len(got) == 1600 and {(r.dense, r.area) for r in got} == {(True, min(r.place for r in got))}
+    assert max(stored) <= 2 * 1600  # there are about 600,000 pairs
