misspelt_address_links: compare streets, not addresses

Symptom: the query shuffled dozens of times what it reads, because every address was listed once for each character of its street, on both sides of a join.
Evidence: over 396,000 rows it wrote 341 MB of shuffle and read 346; over 3.96 million rows it was stopped for disk use after writing 1,980 MB. Two stages that list characters wrote 1,902 MB of that.
Fix: find alike streets among the distinct streets first, then look up only addresses of the rarer street of each pair at the other one. The standard forms are marked as never null, so the tables are read once and not standardised row by row to test for nulls.
Effect: at 1 GB of input CPU 1572 -> 381 s, shuffle 8.79 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 185 -> 168 MB; at 6 GB of input CPU 3129 -> 845 s, shuffle 16.43 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 47 -> 12 s, peak JVM execution memory of a task 269 -> 220 MB; with hot keys, at 1 GB of input CPU 1350 -> 317 s, shuffle 7.23 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 185 -> 134 MB.

@@ -1,10 +1,10 @@
 """Addresses that only one agency holds because the street is misspelt.
 
 Two streets are one typing error apart exactly if taking a character from one of
-them, or from both, leaves the same text at matching places.  So each address is
-listed once for every character that can be left out, and addresses meet on what
-is left: no two streets are compared unless they are nearly equal, even at a
-house number that thousands of streets have.
+them, or from both, leaves the same text at matching places.  So each street is
+listed once for every character that can be left out, and streets meet on what
+is left: no two streets are compared unless they are nearly equal.  A street has
+many addresses, so only then are addresses looked up, at the streets that are alike.
 """
 
 from __future__ import annotations
@@ -27,6 +27,21 @@ def _left_out(street: str) -> Column:
     return F.concat(F.array(whole), less)
 
 
+def alike_streets(streets: DataFrame) -> DataFrame:
+    """Each pair of alike streets once, as (street, match), the street with fewer rows first."""
+    listed = (streets.withColumn("digits", F.regexp_replace("street", "[^0-9]", ""))
+              .withColumn("_cut", F.explode(_left_out("street"))).select("digits", "_cut.*", "street", "rows"))
+    a, b = listed.alias("a"), listed.alias("b")
+    place, other = F.col("a.place"), F.col("b.place")
+    one_error = ((place == 0) | (other == 0) | (place == other)
+                 | (F.abs(place - other) == 1) & (F.col("a.taken") == F.col("b.taken")))
+    fewer = F.struct("a.rows", "a.street") < F.struct("b.rows", "b.street")
+    same = F.struct("a.digits", "a.left") == F.struct("b.digits", "b.left")
+    # Both sides have a row for each character of each street, which no single machine should have to hold.
+    return (a.join(b.hint("merge"), same & one_error & fewer)
+            .select("a.street", F.col("b.street").alias("match")).distinct())
+
+
 def misspelt_links(parking: DataFrame, housing: DataFrame, dob: DataFrame) -> DataFrame:
     """Each address of one agency with the alike streets that another has at that house number.
 
@@ -34,23 +49,19 @@ def misspelt_links(parking: DataFrame, housing: DataFrame, dob: DataFrame) -> Da
     inserted, left out or replaced, or by two neighbours swapped, and have the
     same digits in the same order, so that 14 STREET never becomes 15 STREET.
     """
-    held = (match_crosswalk(parking, housing, dob).groupBy(F.col("std_house").alias("house"), F.col("std_street").alias("street"))
-            .agg(*[F.sum(a).alias(a) for a in AGENCIES])
-            .withColumn("digits", F.regexp_replace("street", "[^0-9]", "")))
-    listed = (held.withColumn("_cut", F.explode(_left_out("street"))).select("*", "_cut.*").drop("_cut")
-              .withColumn("key", F.xxhash64("house", "digits", "left")))  # one number sorts faster than three texts
-    alone = listed.where(sum((F.col(a) > 0).cast("int") for a in AGENCIES) == 1)
-    only = F.when(F.col("parking") > 0, "parking").when(F.col("housing") > 0, "housing").otherwise("dob")
-    alone = alone.select("key", "house", "digits", "left", "street", "place", "taken", only.alias("agency"),
-                         sum(F.col(a) for a in AGENCIES).alias("rows"))
-    others = listed.select("key", F.struct("house", "digits", "left").alias("_cut"), F.col("street").alias("match"), F.col("place").alias("_place"),
-                           F.col("taken").alias("_taken"), *AGENCIES)
-    elsewhere = sum(F.when(F.col("agency") == a, 0).otherwise(F.col(a)) for a in AGENCIES)
-    place, other = F.col("place"), F.col("_place")
-    one_error = ((place == 0) | (other == 0) | (place == other)
-                 | (F.abs(place - other) == 1) & (F.col("taken") == F.col("_taken")))
-    # Both sides have a row for each character of each address, which no single machine should have to hold.
-    same = F.struct("house", "digits", "left") == F.col("_cut")
-    return (alone.join(others.hint("merge"), "key").where(one_error & same & (F.col("street") != F.col("match")))
-            .select("house", "street", "agency", "match", "rows", elsewhere.alias("match_rows"))
-            .where("match_rows > 0").distinct())
+    # Standard forms are never null.  Telling Spark so spares it standardising every row of the tables to test for nulls.
+    house, street = (F.coalesce(f"std_{c}", F.lit("")).alias(c) for c in ("house", "street"))
+    held = match_crosswalk(parking, housing, dob).groupBy(house, street).agg(*[F.sum(a).alias(a) for a in AGENCIES])
+    alike = alike_streets(held.groupBy("street").agg(F.sum(sum(F.col(a) for a in AGENCIES)).alias("rows")))
+    # Addresses of the rarer street look for the other, so a long street is not listed once for each of its misspellings.
+    rarer, common = held.join(alike, "street").alias("rarer"), held.alias("common")
+    met = rarer.join(common, (F.col("rarer.house") == F.col("common.house")) & (F.col("rarer.match") == F.col("common.street")))
+    one, other = (F.struct(*[f"{side}.{c}" for c in ("street", *AGENCIES)]) for side in ("rarer", "common"))
+    both_ways = F.array(*[F.struct(x.alias("at"), y.alias("near")) for x, y in ((one, other), (other, one))])
+    holds = {a: F.col(f"at.{a}") > 0 for a in AGENCIES}
+    only = F.when(holds["parking"], "parking").when(holds["housing"], "housing").otherwise("dob")
+    elsewhere = sum(F.when(holds[a], 0).otherwise(F.col(f"near.{a}")) for a in AGENCIES)
+    return (met.select("rarer.house", F.inline(both_ways)).where(sum(h.cast("int") for h in holds.values()) == 1)
+            .select("house", "at.street", only.alias("agency"), F.col("near.street").alias("match"),
+                    sum(F.col(f"at.{a}") for a in AGENCIES).alias("rows"), elsewhere.alias("match_rows"))
+            .where("match_rows > 0"))

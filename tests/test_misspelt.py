@@ -1,6 +1,7 @@
 """Misspelt streets are linked exactly where one typing error separates them."""
 
 import random
+import re
 
 from citylens.plans.misspelt import misspelt_links
 from tests.frames import dob, housing, parking
@@ -41,3 +42,16 @@ def test_links_match_trying_every_error(spark):
             if at == h and set(found) != {agency} and digits(s) == digits(other) and one_error(s, other)}
     assert len(want) > 40
     assert sorted(map(tuple, got)) == sorted(want)
+
+
+def test_characters_are_left_out_of_streets_not_addresses(spark):
+    df = misspelt_links(
+        parking(spark, [{"house_number": str(n), "street_name": "MAIN ROAD"} for n in range(9)]),
+        housing(spark, [{"housenumber": str(n), "streetname": "MAN ROAD"} for n in range(4, 6)]), dob(spark, []))
+    assert len(df.collect()) == 4
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    listed = plan.split("Generate explode")[1:]
+    assert listed
+    for below in listed:
+        assert re.search(r"HashAggregate\(keys=\[(.*?)#\d+(.*?)\]", below).groups() == ("street", "")
+    assert plan.count("Scan ExistingRDD") == 3  # each table is read once
