ticket_construction_state: shuffle tickets twice instead of three times

Symptom: the query shuffled every ticket three times, and then one row for each address another three times, to find the latest construction violation before each ticket.
Evidence: over 3.36 million rows it wrote 376 MB of shuffle and read 467; a shuffle only to drop copies of tickets wrote 92 MB of that, and the first of three to hand values from one range of addresses to the next 23.
Fix: copies are dropped within the ordered pass that finds the latest violation, where they follow each other. Only the first and last address of a range can go on in another one, so latest_before hands over two rows for each range instead of one for each address. Tickets without an address take the same path, which saves their own shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 805 -> 630 s, shuffle 3.21 -> 1.90 GB, spill 0.02 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 573 -> 570 MB; at 6 GB of input CPU 3527 -> 2961 s, shuffle 18.29 -> 11.37 GB, spill 0.24 -> 0.26 GB, read 5.40 -> 5.40 GB, longest task 37 -> 47 s, peak JVM execution memory of a task 807 -> 805 MB; with hot keys, at 1 GB of input CPU 719 -> 641 s, shuffle 2.97 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 541 -> 570 MB.

@@ -7,6 +7,8 @@ the number of groups, not by the number of input rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -102,18 +104,29 @@ def latest_before(rows: DataFrame, group_cols: Sequence[str], order_col: str, va
     """Add ``_latest``: the greatest value so far within each group, in order; nulls are passed over.
 
     With values that begin with their own place in the order, this is an as-of
-    join without row pairs.  As in ``cumulative_counts``, rows are partitioned by
-    ranges of (group, order), and each partition takes over one value per group
-    from those before it, so a hot group is spread over many tasks.
+    join without row pairs.  Equal rows count once; rows with a null in their group get null.
+
+    As in ``cumulative_counts``, rows are partitioned by ranges of (group, order),
+    so a hot group is spread over many tasks.  Only the first group of a partition
+    can have begun in an earlier one, where it then is the last group, so two rows
+    for each partition tell what to take over.
     """
     g = list(group_cols)
     ranged = materialise(rows.repartitionByRange(*g, order_col).withColumn("_pid", F.spark_partition_id()))
-    local = Window.partitionBy("_pid", *g).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first = F.min(F.struct(*g, F.lit(None).cast(rows.schema[value_col].dataType).alias("_most")))
+    last = F.max(F.struct(*g, F.col(value_col).alias("_most")))
     earlier = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    before = (ranged.groupBy("_pid", *g).agg(F.max(value_col).alias("_most"))
+    before = (ranged.groupBy("_pid").agg(F.array(first, last).alias("_ends")).select("_pid", F.inline("_ends"))
+              .groupBy("_pid", *g).agg(F.max("_most").alias("_most"))
               .select("_pid", *g, F.max("_most").over(earlier).alias("_before")))
-    return (ranged.withColumn("_latest", F.max(value_col).over(local)).join(before, ["_pid", *g])
-            .withColumn("_latest", F.greatest("_latest", "_before")).drop("_pid", "_before"))
+    # Equal rows share a partition and follow each other there, so no shuffle is needed to find them.
+    others = [c for c in rows.columns if c not in g and c != order_col]
+    local = Window.partitionBy("_pid", *g).orderBy(order_col, *others)
+    again = reduce(and_, [F.col(c).eqNullSafe(F.lag(c).over(local)) for c in (order_col, *others)], F.row_number().over(local) > 1)
+    so_far = F.max(value_col).over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    grouped = reduce(and_, [F.col(c).isNotNull() for c in g])
+    return (ranged.withColumns({"_latest": so_far, "_again": again}).where("not _again").join(before, ["_pid", *g], "left")
+            .withColumn("_latest", F.when(grouped, F.greatest("_latest", "_before"))).drop("_pid", "_again", "_before"))
 
 
 def histogram_stats(hist: DataFrame, group_cols: Sequence[str], value_col: str,

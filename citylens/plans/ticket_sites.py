@@ -27,21 +27,19 @@ def construction_state(parking: DataFrame, dob: DataFrame) -> DataFrame:
         return F.struct(F.unix_micros(time).alias("time"), F.lit(turn).alias("turn")).alias("at")
 
     house, street = (normalise(c) for c in ADDRESS_COLUMNS[PARKING_TABLE])
-    tickets = parking.select("summons_number", house.alias("house"), street.alias("street"), at("issued_at", 2)).distinct()
-    placed = F.col("house").isNotNull() & F.col("street").isNotNull()
+    tickets = parking.select("summons_number", house.alias("house"), street.alias("street"), at("issued_at", 2))
     house, street = (normalise(c) for c in ADDRESS_COLUMNS[DOB_TABLE])
     sites = dob.select(house.alias("house"), street.alias("street"), at("issue_date", 1), F.struct(
         F.unix_micros("issue_date").alias("issued"), F.col("isn_dob_bis_viol").alias("violation"),
         F.col("violation_type").alias("type"), (F.col("violation_status") == "Active").alias("active"),
         F.col("days_lag").alias("lag")).alias("site"))
-    dated = latest_before(tickets.where(placed).unionByName(sites.where(placed), allowMissingColumns=True),
+    dated = latest_before(tickets.unionByName(sites.dropna(subset=["house", "street"]), allowMissingColumns=True),
                           ["house", "street"], "at", "site").where("at.turn = 2")
     since = F.col("at.time") - F.col("_latest.issued")
     still = F.when(F.col("_latest.active"), True).otherwise(F.col("_latest.lag") * DAY > since.cast("decimal(20,0)"))
-    found = dated.select("summons_number", F.col("_latest.violation").alias("violation"), F.col("_latest.type").alias("type"),
-                         F.floor(since / DAY).cast("int").alias("days"),
-                         F.when(F.col("_latest").isNotNull(), still).alias("open"))
-    return found.unionByName(tickets.where(~placed).select("summons_number"), allowMissingColumns=True)
+    return dated.select("summons_number", F.col("_latest.violation").alias("violation"), F.col("_latest.type").alias("type"),
+                        F.floor(since / DAY).cast("int").alias("days"),
+                        F.when(F.col("_latest").isNotNull(), still).alias("open"))
 
 
 def ticket_construction_state(spark: SparkSession, source: str) -> DataFrame:
